@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 from collections import Counter
@@ -75,8 +76,18 @@ def _cell(value):
     return value
 
 
+def _canonical_json(text):
+    """JSON text compared by value: spacing and number spelling do not matter."""
+    if text is None:
+        return None
+    return json.dumps(json.loads(text, parse_int=float, parse_float=float), sort_keys=True)
+
+
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> Counter:
-    pdf = pdf[columns]
+    pdf = pdf[columns].copy()
+    for c in columns:
+        if c.endswith("_json"):
+            pdf[c] = pdf[c].map(_canonical_json)
     return Counter(tuple(_cell(v) for v in row) for row in pdf.itertuples(index=False, name=None))
 
 
