@@ -69,9 +69,17 @@ def day_buckets(clean: DataFrame, max_horizon: int) -> DataFrame:
             )
         ).alias("rows"),
     )
-    # Lay the present minutes onto the full slot range: sort them together with
-    # one placeholder per slot (placeholders after a present minute of the same
-    # slot) and keep a placeholder only where no minute is present.
+    return with_grid(grouped, slots)
+
+
+def with_grid(grouped: DataFrame, slots: int) -> DataFrame:
+    """Turn ``present`` (slot, kind 0, close) entries into ``grid``, a close per slot.
+
+    The present minutes are sorted together with one placeholder per slot
+    (placeholders sort after a present minute of the same slot); a placeholder
+    is kept only where no minute is present.  Sorting makes this
+    O(n log n) per day, where per-slot map lookups would be quadratic.
+    """
     placeholders = F.transform(
         F.sequence(F.lit(0), F.lit(slots - 1)),
         lambda i: F.struct(i.alias("slot"), F.lit(1).alias("kind"), F.lit(None).cast("double").alias("close")),
@@ -142,3 +150,33 @@ def return_at(clean: DataFrame, minutes: int = 1) -> DataFrame:
     looked = offset_lookup(clean, minutes)
     ret = safe_return(F.col("close"), F.col("future_close"))
     return looked.select("symbol", "interval", "open_time", ret.alias("ret"), to_label(ret).alias("label"))
+
+
+def label_columns(returns_col: str = "returns", max_horizon: int = DEFAULT_HORIZON) -> list:
+    """The stored label layout: one FLOAT column ``return_{h}m`` per horizon."""
+    return [F.col(returns_col)[h - 1].alias(f"return_{h}m") for h in range(1, max_horizon + 1)]
+
+
+def returns_without_lookahead(clean: DataFrame, max_horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """Forward returns computed as if no candle after each row's own day existed."""
+    horizon = check_horizon(max_horizon)
+    slot = ((F.col("open_time") - day_start_ms(F.col("date"))) / F.lit(MS_PER_MINUTE)).cast("int")
+    # No row is copied to the previous day's bucket: each day sees only itself.
+    own_only = clean.withColumn("_slot", slot)
+    buckets = own_only.groupBy("symbol", "interval", "date").agg(
+        F.collect_list(F.struct(F.col("_slot").alias("slot"), F.lit(0).alias("kind"), F.col("close"))).alias(
+            "present"
+        ),
+        F.collect_list(F.struct(F.col("open_time"), F.col("_slot").alias("slot"), F.col("close"))).alias("rows"),
+    )
+    gridded = with_grid(buckets, MINUTES_PER_DAY + horizon)
+    rows = gridded.select("symbol", "interval", "date", "grid", F.explode("rows").alias("r"))
+    futures = F.slice("grid", F.col("r.slot") + F.lit(2), F.lit(horizon))
+    base = F.col("r.close")
+    return rows.select(
+        "symbol",
+        "interval",
+        "date",
+        F.col("r.open_time").alias("open_time"),
+        F.transform(futures, lambda f: to_label(safe_return(base, f))).alias("returns"),
+    )
