@@ -16,7 +16,7 @@ symbol's share of the data, and no per-horizon self-joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import MS_PER_MINUTE, day_start_ms
@@ -180,3 +180,53 @@ def returns_without_lookahead(clean: DataFrame, max_horizon: int = DEFAULT_HORIZ
         F.col("r.open_time").alias("open_time"),
         F.transform(futures, lambda f: to_label(safe_return(base, f))).alias("returns"),
     )
+
+
+def forward_context(clean: DataFrame, usable_days: DataFrame, rows_needed: int = DEFAULT_HORIZON) -> DataFrame:
+    """Each day with candles plus the following days that serve as its look-ahead.
+
+    Starting from day D, following days D+1, D+2, ... are added while each is
+    usable (listed and valid; an empty day adds nothing and the walk goes on)
+    until at least ``rows_needed`` rows after D are in hand.  ``usable_days``
+    lists (symbol, interval, date) of listed, valid days.
+
+    Plan: per series, days become one small row each; a running row count P
+    and a run id (consecutive usable days) come from one window per series
+    over day rows only.  The last day D needs is the first day of its run with
+    P >= P(D) + rows_needed -- an as-of lookup done with a second window over
+    the run, not a pairwise join -- and the context days are then expanded
+    with ``sequence`` and equi-joined to the candles.
+    """
+    day = ["symbol", "interval", "date"]
+    counts = clean.groupBy(*day).agg(F.count(F.lit(1)).alias("rows"))
+    days = usable_days.select(*day).unionByName(counts.select(*day)).distinct().join(counts, day, "left")
+    days = days.withColumn("rows", F.coalesce("rows", F.lit(0)))
+    series = Window.partitionBy("symbol", "interval").orderBy("date")
+    running = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.withColumn(
+        "run", F.sum(F.when(F.datediff("date", F.lag("date").over(series)) == 1, 0).otherwise(1)).over(running)
+    ).withColumn("p", F.sum("rows").over(running))
+    targets = days.where(F.col("rows") > 0).select(
+        "symbol", "interval", "run", F.col("date").alias("base_date"), (F.col("p") + rows_needed).alias("v"),
+        F.lit(0).alias("kind"), F.lit(None).cast("date").alias("date"),
+    )
+    marks = days.select(
+        "symbol", "interval", "run", F.lit(None).cast("date").alias("base_date"), F.col("p").alias("v"),
+        F.lit(1).alias("kind"), "date",
+    )
+    in_run = Window.partitionBy("symbol", "interval", "run")
+    after = in_run.orderBy("v", "kind", "date").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    ends = (
+        targets.unionByName(marks)
+        .withColumn("reached", F.first("date", ignorenulls=True).over(after))
+        .withColumn("run_end", F.max("date").over(in_run))
+        .where(F.col("kind") == 0)
+        .select("symbol", "interval", "base_date", F.coalesce("reached", "run_end").alias("last"))
+    )
+    following = ends.where(F.col("last") > F.col("base_date")).select(
+        "symbol", "interval", "base_date",
+        F.explode(F.sequence(F.date_add("base_date", 1), F.col("last"))).alias("date"),
+    )
+    own = clean.select("symbol", "interval", F.col("date").alias("base_date"), "date", "open_time", "close")
+    ahead = following.join(clean, day).select("symbol", "interval", "base_date", "date", "open_time", "close")
+    return own.unionByName(ahead)

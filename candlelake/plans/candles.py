@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import MS_PER_MINUTE, following_day, iso_day, utc_date, utc_instant
 from ..functions.numeric import lenient_double, lenient_epoch_ms
-from ..operators import cleaning, labels
+from ..functions import keys
+from ..operators import cleaning, labels, lake
 from ..sources import tables
 from ..sources.candles import (
     FILE_KEY,
@@ -216,3 +217,13 @@ def offset_lookup(spark: SparkSession, tables_dir: str, minutes: int = 1) -> Dat
 def safe_return(spark: SparkSession, tables_dir: str, minutes: int = 1) -> DataFrame:
     """The safe simple return at one horizon, before and after narrowing to FLOAT."""
     return labels.return_at(kline_clean(spark, tables_dir), minutes)
+
+
+def forward_context(spark: SparkSession, tables_dir: str, rows_needed: int = labels.DEFAULT_HORIZON) -> DataFrame:
+    """Each valid candle day's cleaned candles plus the following days serving as its look-ahead."""
+    landed_rows = landed(spark, tables_dir)
+    listing = tables.read_table(spark, tables_dir, tables.OBJECT_LISTING)
+    listed = lake.dataset_days(lake.inventory(listing), keys.KLINES).select(*KEY_COLUMNS)
+    invalid = cleaning.day_verdicts(landed_rows).where(~F.col("valid")).select(*KEY_COLUMNS)
+    usable = listed.join(invalid, list(KEY_COLUMNS), "left_anti")
+    return labels.forward_context(cleaning.clean_candles(landed_rows), usable, rows_needed)
