@@ -82,6 +82,24 @@ def with_day_verdict(times: DataFrame) -> DataFrame:
     )
 
 
+def verdict_rows(landed: DataFrame) -> DataFrame:
+    """Per (file, open_time) rows with their file's verdict: the shared input of plans and builds."""
+    return with_day_verdict(per_time(landed))
+
+
+def clean_from_verdicts(rows: DataFrame) -> DataFrame:
+    """Cleaned candles from ``verdict_rows`` output."""
+    return rows.where(F.col("valid") & F.col("open_time").isNotNull()).select(*KEY_COLUMNS, "open_time", "close")
+
+
+def day_summary_from_verdicts(rows: DataFrame) -> DataFrame:
+    """Per landed day: valid and the number of cleaned candles (0 for a failing day)."""
+    return rows.groupBy(*KEY_COLUMNS).agg(
+        F.min(F.col("valid").cast("int")).cast("boolean").alias("valid"),
+        F.count_if(F.col("valid") & F.col("open_time").isNotNull()).cast("bigint").alias("candles"),
+    )
+
+
 def clean_candles(landed: DataFrame) -> DataFrame:
     """Cleaned candles of valid days: symbol, interval, date, open_time, close.
 

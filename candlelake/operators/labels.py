@@ -16,7 +16,7 @@ symbol's share of the data, and no per-horizon self-joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import MS_PER_MINUTE, day_start_ms
@@ -97,6 +97,24 @@ def with_grid(grouped: DataFrame, slots: int) -> DataFrame:
     return merged.select("symbol", "interval", "date", "rows", grid.alias("grid"))
 
 
+def returns_from_futures(futures: Column, base: Column, horizon: int) -> Column:
+    """Safe returns of one base close against an array of future closes, as ARRAY<FLOAT>.
+
+    Same rule as ``functions.numeric.safe_return``, arranged for speed: the
+    base is checked once per row (null, zero or non-finite gives all zeros),
+    so the per-horizon expression is only a division and a finiteness test.
+    """
+    inf = float("inf")
+    usable = base.isNotNull() & (base != 0) & (F.abs(base) < inf)
+    zero = F.lit(0.0).cast("float")
+
+    def one(f: Column) -> Column:
+        ret = (f - base) / base
+        return F.coalesce(to_label(F.when(F.abs(ret) < inf, ret)), zero)
+
+    return F.when(usable, F.transform(futures, one)).otherwise(F.array_repeat(zero, horizon))
+
+
 def forward_returns(clean: DataFrame, max_horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Per cleaned candle: symbol, interval, date, open_time, returns ARRAY<FLOAT>.
 
@@ -107,8 +125,7 @@ def forward_returns(clean: DataFrame, max_horizon: int = DEFAULT_HORIZON) -> Dat
     rows = buckets.select("symbol", "interval", "date", "grid", F.explode("rows").alias("r"))
     # The H slots after the candle's own slot are its futures, in horizon order.
     futures = F.slice("grid", F.col("r.slot") + F.lit(2), F.lit(horizon))
-    base = F.col("r.close")
-    returns = F.transform(futures, lambda f: to_label(safe_return(base, f)))
+    returns = returns_from_futures(futures, F.col("r.close"), horizon)
     return rows.select(
         "symbol",
         "interval",
@@ -172,13 +189,12 @@ def returns_without_lookahead(clean: DataFrame, max_horizon: int = DEFAULT_HORIZ
     gridded = with_grid(buckets, MINUTES_PER_DAY + horizon)
     rows = gridded.select("symbol", "interval", "date", "grid", F.explode("rows").alias("r"))
     futures = F.slice("grid", F.col("r.slot") + F.lit(2), F.lit(horizon))
-    base = F.col("r.close")
     return rows.select(
         "symbol",
         "interval",
         "date",
         F.col("r.open_time").alias("open_time"),
-        F.transform(futures, lambda f: to_label(safe_return(base, f))).alias("returns"),
+        returns_from_futures(futures, F.col("r.close"), horizon).alias("returns"),
     )
 
 

@@ -42,20 +42,29 @@ def _optional_number(text: Column) -> Column:
     return (text == "") | text.rlike(DECIMAL_LITERAL)
 
 
+def _time_field(text: Column) -> Column:
+    return F.when(text.rlike(INTEGER_LITERAL), text.try_cast("bigint"))
+
+
+def _line_ok(f: Column) -> Column:
+    """Strict parse of split fields: eight fields, numbers or empty, an integer time, a boolean side."""
+    ok = (
+        (F.size(f) == 8)
+        & _optional_number(F.get(f, 1))
+        & _optional_number(F.get(f, 2))
+        & _time_field(F.get(f, 5)).isNotNull()
+        & F.lower(F.get(f, 6)).isin("true", "false")
+    )
+    return F.coalesce(ok, F.lit(False))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The eight positional fields of each line, all null unless ``parse_ok``."""
     f = F.split(F.col("line"), ",", -1)
-    field = {name: f[i] for i, name in enumerate(FIELDS)}
-    time = F.when(field["transact_time"].rlike(INTEGER_LITERAL), field["transact_time"].try_cast("bigint"))
+    field = {name: F.get(f, i) for i, name in enumerate(FIELDS)}
+    time = _time_field(field["transact_time"])
     side = F.lower(field["is_buyer_maker"])
-    ok = (
-        (F.size(f) == 8)
-        & _optional_number(field["price"])
-        & _optional_number(field["quantity"])
-        & time.isNotNull()
-        & side.isin("true", "false")
-    )
-    ok = F.coalesce(ok, F.lit(False))
+    ok = _line_ok(f)
 
     def number(text: Column) -> Column:
         return F.when(text != "", text.try_cast("double"))
@@ -79,50 +88,58 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def line_time(lines: DataFrame) -> Column:
     """The sixth field as an integer, when it is one."""
-    sixth = F.get(F.split(F.col("line"), ",", -1), 5)
-    return F.when(sixth.rlike(INTEGER_LITERAL), sixth.try_cast("bigint"))
+    return _time_field(F.get(F.split(F.col("line"), ",", -1), 5))
 
 
-def day_checks(lines: DataFrame) -> DataFrame:
-    """Per single-CSV archive: timed lines, lines off the archive's UTC day, days seen."""
-    archive_day = F.try_to_date(F.col("day"), "yyyy-MM-dd")
-    start = day_start_ms(archive_day)
-    timed = lines.select("path", "symbol", "day", line_time(lines).alias("t"), start.alias("start")).where(
-        F.col("t").isNotNull()
+def archive_facts(unpacked: DataFrame) -> DataFrame:
+    """Everything the checks need, per archive, in one pass over the unpacked rows.
+
+    path, symbol, day, csv_members, lines, bad_lines, timed_rows,
+    off_day_rows, dates_seen.  One aggregation keyed by path: the rows of an
+    archive all come from the task that opened it, so the map-side partial
+    aggregate already reduces each archive to one row before the shuffle.
+    """
+    is_line = F.col("line_no").isNotNull()
+    f = F.split(F.col("line"), ",", -1)
+    t = line_time(unpacked)
+    start = day_start_ms(F.try_to_date(F.col("day"), "yyyy-MM-dd"))
+    off = F.coalesce((t < start) | (t >= start + F.lit(MS_PER_DAY)), F.lit(True))
+    seen = F.coalesce(F.date_format(utc_date(t), "yyyy-MM-dd"), F.lit("out_of_range"))
+    return unpacked.groupBy("path", "symbol", "day").agg(
+        F.max("csv_members").alias("csv_members"),
+        F.count_if(is_line).cast("bigint").alias("lines"),
+        F.count_if(is_line & ~_line_ok(f)).cast("bigint").alias("bad_lines"),
+        F.count_if(is_line & t.isNotNull()).cast("bigint").alias("timed_rows"),
+        F.count_if(is_line & t.isNotNull() & off).cast("bigint").alias("off_day_rows"),
+        F.sort_array(F.collect_set(F.when(is_line & t.isNotNull(), seen))).alias("dates_seen"),
     )
-    seen = F.coalesce(F.date_format(utc_date(F.col("t")), "yyyy-MM-dd"), F.lit("out_of_range"))
-    off = (F.col("t") < F.col("start")) | (F.col("t") >= F.col("start") + F.lit(MS_PER_DAY))
-    return timed.groupBy("path", "symbol", "day").agg(
-        F.count(F.lit(1)).cast("bigint").alias("timed_rows"),
-        F.count_if(F.coalesce(off, F.lit(True))).cast("bigint").alias("off_day_rows"),
-        F.sort_array(F.collect_set(seen)).alias("dates_seen"),
+
+
+def day_checks(unpacked: DataFrame) -> DataFrame:
+    """Per single-CSV archive: timed lines, lines off the archive's UTC day, days seen, ok."""
+    facts = archive_facts(unpacked).where(F.col("csv_members") == 1)
+    return facts.select(
+        "path", "symbol", "day", "timed_rows", "off_day_rows", "dates_seen", (F.col("off_day_rows") == 0).alias("ok")
     )
 
 
 def validate(unpacked: DataFrame) -> DataFrame:
     """One row per archive: counts, status 'ok' or 'failed' and the first reason."""
-    summaries = archive_summaries(unpacked)
-    lines = archive_lines(unpacked)
-    parsed = parse_lines(lines).groupBy("path").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count_if(~F.col("parse_ok")).cast("bigint").alias("bad_lines"),
-    )
-    days = day_checks(lines).select("path", "off_day_rows")
+    facts = archive_facts(unpacked)
     single = F.col("csv_members") == 1
-    joined = summaries.join(parsed, "path", "left").join(days, "path", "left")
     reason = (
         F.when(~single, F.lit("csv_members"))
-        .when(F.coalesce(F.col("bad_lines"), F.lit(0)) > 0, F.lit("bad_value"))
-        .when(F.coalesce(F.col("off_day_rows"), F.lit(0)) > 0, F.lit("wrong_day"))
+        .when(F.col("bad_lines") > 0, F.lit("bad_value"))
+        .when(F.col("off_day_rows") > 0, F.lit("wrong_day"))
     )
-    return joined.select(
+    return facts.select(
         "path",
         "symbol",
         "day",
         F.col("csv_members").cast("int").alias("csv_members"),
-        F.when(single, F.coalesce("lines", F.lit(0))).cast("bigint").alias("lines"),
-        F.when(single, F.coalesce("bad_lines", F.lit(0))).cast("bigint").alias("bad_lines"),
-        F.when(single, F.coalesce("off_day_rows", F.lit(0))).cast("bigint").alias("off_day_rows"),
+        F.when(single, F.col("lines")).alias("lines"),
+        F.when(single, F.col("bad_lines")).alias("bad_lines"),
+        F.when(single, F.col("off_day_rows")).alias("off_day_rows"),
         F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
         reason.alias("reason"),
     )

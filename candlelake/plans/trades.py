@@ -52,18 +52,7 @@ def trade_csv_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partition_day_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per single-CSV archive: trades off the archive's UTC day and every day seen."""
-    u = unpacked(spark, tables_dir)
-    single = trades.archive_summaries(u).where(F.col("csv_members") == 1).select("path", "symbol", "day")
-    checks = trades.day_checks(trades.archive_lines(u)).drop("symbol", "day")
-    return single.join(checks, "path", "left").select(
-        "path",
-        "symbol",
-        "day",
-        F.coalesce("timed_rows", F.lit(0)).cast("bigint").alias("timed_rows"),
-        F.coalesce("off_day_rows", F.lit(0)).cast("bigint").alias("off_day_rows"),
-        F.coalesce("dates_seen", F.array().cast("array<string>")).alias("dates_seen"),
-        (F.coalesce("off_day_rows", F.lit(0)) == 0).alias("ok"),
-    )
+    return trades.day_checks(unpacked(spark, tables_dir))
 
 
 def trade_archive_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,7 +142,7 @@ def test_day_check_lists_every_day_seen(spark):
         [("p", "AAA", "2024-01-01", made_up_archive({"a.csv": GOOD.replace("1704153599999", "1704153600000")}))],
         "path string, symbol string, day string, content binary",
     )
-    checks = trade_ops.day_checks(trade_ops.archive_lines(unpack_archives(df))).first()
+    checks = trade_ops.day_checks(unpack_archives(df)).first()
     assert checks["dates_seen"] == ["2024-01-01", "2024-01-02"] and checks["off_day_rows"] == 1
 
 
