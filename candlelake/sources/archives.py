@@ -15,10 +15,12 @@ read as a stream, never held in memory whole.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -113,6 +115,16 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def unpack_archives(archives: DataFrame) -> DataFrame:
     """Archive summary rows and CSV lines of landed archives (see module docstring).
 
-    ``archives`` needs columns path, symbol, day and content (BINARY).
+    ``archives`` needs columns path, symbol, day and content (BINARY).  The
+    task code is shipped by value, so executors need only pyarrow, not this
+    package.
     """
-    return archives.select("path", "symbol", "day", "content").mapInArrow(_unpack, UNPACKED_SCHEMA)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    rows = archives.select("path", "symbol", "day", "content")
+    # Opening archives is the CPU-heavy step.  When the input arrives in fewer
+    # splits than there are cores (a few large row groups), spread the archives
+    # out first; a large landing area already splits into many tasks.
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores, "path")
+    return rows.mapInArrow(_unpack, UNPACKED_SCHEMA)
