@@ -28,10 +28,23 @@ def stream_table(
 ) -> DataFrame:
     """A streaming read of one landed table's files in a data folder, with file metadata."""
     schema = spark.read.parquet(tables.table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    return stream_files(spark, tables_dir, schema, f"{name}.parquet", max_files_per_trigger)
+
+
+def stream_files(
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """A streaming read of the Parquet files landing in ``folder``, with file metadata."""
+    reader = spark.readStream.schema(schema)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(tables_dir)
+    df = reader.parquet(folder)
     return df.select(
         *df.columns,
         F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
