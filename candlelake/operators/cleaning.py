@@ -45,10 +45,11 @@ def per_time(landed: DataFrame) -> DataFrame:
     """One row per (file, open_time) with its copies and the first row's close.
 
     Rows without a time form one group per file (kept for counting only).
-    ``first`` is the file-order key of the kept row.
+    ``first`` is the file-order key of the kept row.  The day keys lead the
+    grouping so that its sort order also serves the per-day window after it.
     """
     order = file_order()
-    return by_day(landed).groupBy(*FILE_KEY, "open_time").agg(
+    return by_day(landed).groupBy(*KEY_COLUMNS, "source", "open_time").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_if("fractional").alias("fractional_rows"),
         F.min_by("close", order).alias("close"),
@@ -60,26 +61,22 @@ def with_day_verdict(times: DataFrame) -> DataFrame:
     """Attach each file's counts of failing rows and its verdict to every time row."""
     timed = F.col("open_time").isNotNull()
     w = Window.partitionBy(*KEY_COLUMNS)
-    return (
-        times.withColumn(
-            "fractional_in_day", F.sum("fractional_rows").over(w)
-        )
-        .withColumn(
-            "off_minute_in_day",
-            F.sum(F.when(timed & off_minute(F.col("open_time")), F.col("copies")).otherwise(0)).over(w),
-        )
-        .withColumn(
-            "off_day_in_day",
-            F.sum(F.when(timed & off_day(F.col("open_time"), F.col("date")), F.col("copies")).otherwise(0)).over(w),
-        )
-        .withColumn(
-            "reason",
-            F.when(F.col("fractional_in_day") > 0, F.lit("fractional_time"))
-            .when(F.col("off_minute_in_day") > 0, F.lit("off_minute"))
-            .when(F.col("off_day_in_day") > 0, F.lit("off_day")),
-        )
-        .withColumn("valid", F.col("reason").isNull())
+    counted = times.select(
+        "*",
+        F.sum("fractional_rows").over(w).alias("fractional_in_day"),
+        F.sum(F.when(timed & off_minute(F.col("open_time")), F.col("copies")).otherwise(0))
+        .over(w)
+        .alias("off_minute_in_day"),
+        F.sum(F.when(timed & off_day(F.col("open_time"), F.col("date")), F.col("copies")).otherwise(0))
+        .over(w)
+        .alias("off_day_in_day"),
+    )
+    reason = (
+        F.when(F.col("fractional_in_day") > 0, F.lit("fractional_time"))
+        .when(F.col("off_minute_in_day") > 0, F.lit("off_minute"))
+        .when(F.col("off_day_in_day") > 0, F.lit("off_day"))
     )
+    return counted.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
 def verdict_rows(landed: DataFrame) -> DataFrame:

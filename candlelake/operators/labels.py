@@ -115,13 +115,20 @@ def returns_from_futures(futures: Column, base: Column, horizon: int) -> Column:
     return F.when(usable, F.transform(futures, one)).otherwise(F.array_repeat(zero, horizon))
 
 
-def forward_returns(clean: DataFrame, max_horizon: int = DEFAULT_HORIZON) -> DataFrame:
+def forward_returns(
+    clean: DataFrame, max_horizon: int = DEFAULT_HORIZON, only_days: DataFrame | None = None
+) -> DataFrame:
     """Per cleaned candle: symbol, interval, date, open_time, returns ARRAY<FLOAT>.
 
     Element h (from 1) is the return h minutes ahead; no element is null.
+    ``only_days`` (symbol, interval, date) restricts the output to those days;
+    the restriction is applied to the day buckets (one row per day, already
+    partitioned by day) rather than to the 120-times larger label rows.
     """
     horizon = check_horizon(max_horizon)
     buckets = day_buckets(clean, horizon)
+    if only_days is not None:
+        buckets = buckets.join(only_days.select("symbol", "interval", "date"), ["symbol", "interval", "date"], "left_semi")
     rows = buckets.select("symbol", "interval", "date", "grid", F.explode("rows").alias("r"))
     # The H slots after the candle's own slot are its futures, in horizon order.
     futures = F.slice("grid", F.col("r.slot") + F.lit(2), F.lit(horizon))

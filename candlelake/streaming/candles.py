@@ -133,7 +133,7 @@ class LabelStream:
         clean = self.store.clean.read(spark).drop("batch_id")
         wanted = ready.select(*DAY).distinct()
         around = wanted.unionByName(wanted.select("symbol", "interval", F.date_add("date", 1).alias("date")))
-        rows = labels.forward_returns(clean.join(around.distinct(), DAY, "left_semi"), self.horizon)
+        rows = labels.forward_returns(clean.join(around.distinct(), DAY, "left_semi"), self.horizon, only_days=wanted)
         self.out.write(rows.join(ready.select(*KEY), KEY, "left_semi"), batch_id)
 
     def _waiting(self, spark: SparkSession, batch_id: int | None) -> DataFrame:
