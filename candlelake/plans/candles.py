@@ -17,6 +17,7 @@ from ..functions.calendar import MS_PER_MINUTE, following_day, iso_day, utc_date
 from ..functions.numeric import lenient_double, lenient_epoch_ms
 from ..functions import keys
 from ..operators import cleaning, labels, lake
+from ..session import ensure_checkpoint_dir
 from ..sources import tables
 from ..sources.candles import (
     FILE_KEY,
@@ -219,11 +220,22 @@ def safe_return(spark: SparkSession, tables_dir: str, minutes: int = 1) -> DataF
     return labels.return_at(kline_clean(spark, tables_dir), minutes)
 
 
+def cleaned_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict-tagged candle rows of the folder, computed once and checkpointed.
+
+    Queries that need both the cleaned candles and the day verdicts read this
+    instead of cleaning (and shuffling) the raw candles once per use.
+    """
+    ensure_checkpoint_dir(spark)
+    return cleaning.verdict_rows(landed(spark, tables_dir)).checkpoint()
+
+
 def forward_context(spark: SparkSession, tables_dir: str, rows_needed: int = labels.DEFAULT_HORIZON) -> DataFrame:
     """Each valid candle day's cleaned candles plus the following days serving as its look-ahead."""
-    landed_rows = landed(spark, tables_dir)
+    prepared = cleaned_once(spark, tables_dir)
     listing = tables.read_table(spark, tables_dir, tables.OBJECT_LISTING)
     listed = lake.dataset_days(lake.inventory(listing), keys.KLINES).select(*KEY_COLUMNS)
-    invalid = cleaning.day_verdicts(landed_rows).where(~F.col("valid")).select(*KEY_COLUMNS)
+    summary = cleaning.day_summary_from_verdicts(prepared)
+    invalid = summary.where(~F.col("valid")).select(*KEY_COLUMNS)
     usable = listed.join(invalid, list(KEY_COLUMNS), "left_anti")
-    return labels.forward_context(cleaning.clean_candles(landed_rows), usable, rows_needed)
+    return labels.forward_context(cleaning.clean_from_verdicts(prepared), usable, rows_needed)

@@ -142,12 +142,13 @@ def kline_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     empty = empty_candle_days(spark, tables_dir).groupBy("symbol", "interval").agg(
         F.count(F.lit(1)).alias("empty_days")
     )
-    landed = candles.landed(spark, tables_dir)
-    verdicts = cleaning.day_verdicts(landed).groupBy("symbol", "interval").agg(
-        F.count_if(~F.col("valid")).alias("invalid_days")
-    )
-    clean = cleaning.clean_candles(landed).groupBy("symbol", "interval").agg(
-        F.count_distinct("date").alias("candle_days"), F.count(F.lit(1)).alias("candles")
+    prepared = candles.cleaned_once(spark, tables_dir)
+    per_day = cleaning.day_summary_from_verdicts(prepared)
+    verdicts = per_day.groupBy("symbol", "interval").agg(F.count_if(~F.col("valid")).alias("invalid_days"))
+    clean = (
+        per_day.where(F.col("valid") & (F.col("candles") > 0))
+        .groupBy("symbol", "interval")
+        .agg(F.count(F.lit(1)).alias("candle_days"), F.sum("candles").alias("candles"))
     )
     out = series.join(clean, ["symbol", "interval"], "left").join(empty, ["symbol", "interval"], "left").join(
         verdicts, ["symbol", "interval"], "left"

@@ -218,17 +218,31 @@ def page_fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekly dates within each edition's covered span that have no usable page."""
-    cal = rankings.calendar(spark, CALENDAR_START, CALENDAR_END, CALENDAR_STEP_DAYS)
+def snapshot_gaps(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.date | str = CALENDAR_START,
+    end: dt.date | str = CALENDAR_END,
+    step_days: int = CALENDAR_STEP_DAYS,
+) -> DataFrame:
+    """Weekly dates within each edition's covered span that have no usable page.
+
+    An edition's span runs between its first and last calendar date with an
+    ok page; the weeks inside it are generated with ``sequence`` from those two
+    calendar dates (no join against the calendar is needed).
+    """
+    cal = rankings.calendar(spark, start, end, step_days)
     t = triaged(spark, tables_dir).select("edition", "snapshot_date", "status")
     ok_on_cal = t.where(F.col("status") == "ok").join(cal, "snapshot_date", "left_semi")
     spans = ok_on_cal.groupBy("edition").agg(
         F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last")
     )
-    inside = spans.join(
-        cal, (cal["snapshot_date"] >= spans["first"]) & (cal["snapshot_date"] <= spans["last"])
-    ).select("edition", "snapshot_date")
+    weeks = F.sequence(
+        F.to_date("first", "yyyyMMdd"), F.to_date("last", "yyyyMMdd"), F.expr(f"INTERVAL {step_days} DAYS")
+    )
+    inside = spans.select("edition", F.explode(weeks).alias("week")).select(
+        "edition", F.date_format("week", "yyyyMMdd").alias("snapshot_date")
+    )
     seen = t.groupBy("edition", "snapshot_date").agg(
         F.lit(True).alias("fetched"), F.max((F.col("status") == "ok").cast("int")).alias("has_ok")
     )
