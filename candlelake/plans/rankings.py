@@ -375,43 +375,59 @@ STORED_SCHEMA = T.StructType(
 )
 
 
-def read_rankings_table(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(STORED_SCHEMA).parquet(path)
     except AnalysisException:
         return None
 
 
+def read_rankings_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The ranking rows of the upsert table (header rows left out)."""
+    stored = _read_stored(spark, path)
+    return None if stored is None else stored.where(F.col("pos").isNotNull())
+
+
 def merge_pages(spark: SparkSession, table_path: str, batch: DataFrame) -> int:
     """Upsert a batch of fetched pages into the rankings table at ``table_path``.
 
-    The table is partitioned by (edition, snapshot_date) and holds the rows of
-    one page per snapshot: the latest ok fetch (ties: larger page_id).  A batch
-    replaces a snapshot's partition only when it brings a later ok page; failed
-    pages never remove rows, and merging a batch twice changes nothing.
-    Returns the number of snapshots replaced.
+    The table is partitioned by (edition, snapshot_date).  Each partition holds
+    a header row naming the chosen page (``pos`` null) and that page's ranking
+    rows: the latest ok fetch (ties: larger page_id).  A batch replaces a
+    snapshot's partition only when it brings a later ok page -- even one with
+    no usable entry, whose partition then holds just its header; failed pages
+    never remove rows, and merging a batch twice changes nothing.  Returns the
+    number of snapshots replaced.
     """
     ensure_checkpoint_dir(spark)
     t = rankings.triage(batch)
-    best = rankings.latest_ok_pages(t).join(
-        t.select("page_id", "fetched_at"), "page_id"
-    )
-    existing = read_rankings_table(spark, table_path)
+    best = rankings.latest_ok_pages(t).join(t.select("page_id", "fetched_at"), "page_id")
+    existing = _read_stored(spark, table_path)
     if existing is not None:
-        stored = existing.groupBy("edition", "snapshot_date").agg(
-            F.max(F.struct("fetched_at", "page_id")).alias("held")
+        held = (
+            existing.where(F.col("pos").isNull())
+            .groupBy("edition", "snapshot_date")
+            .agg(F.max(F.struct("fetched_at", "page_id")).alias("held"))
         )
-        best = best.join(stored, ["edition", "snapshot_date"], "left").where(
+        best = best.join(held, ["edition", "snapshot_date"], "left").where(
             F.col("held").isNull() | (F.struct("fetched_at", "page_id") > F.col("held"))
         )
-    winners = best.select("page_id").checkpoint()
+    winners = best.select("page_id", "edition", "snapshot_date", "fetched_at").checkpoint()
     count = winners.count()
     if count == 0:
         return 0
-    entries = rankings.listing_entries(t.join(winners, "page_id", "left_semi"))
-    rows = rankings.flatten(entries).select(*[f.name for f in STORED_SCHEMA.fields])
+    entries = rankings.listing_entries(t.join(winners.select("page_id"), "page_id", "left_semi"))
+    names = [f.name for f in STORED_SCHEMA.fields]
+    rows = rankings.flatten(entries).select(*names)
+    headers = winners.select(
+        *[
+            F.col(n) if n in ("page_id", "edition", "snapshot_date", "fetched_at") else F.lit(None).cast(f.dataType).alias(n)
+            for n, f in zip(names, STORED_SCHEMA.fields)
+        ]
+    )
     (
-        rows.repartition("edition", "snapshot_date")
+        rows.unionByName(headers)
+        .repartition("edition", "snapshot_date")
         .sortWithinPartitions("edition", "snapshot_date", "pos")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

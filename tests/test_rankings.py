@@ -138,3 +138,18 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001, tmp_path):
     a = rankings.read_rankings_table(spark, one).select(*rankings.ROW_COLUMNS)
     b = rankings.read_rankings_table(spark, two).select(*rankings.ROW_COLUMNS)
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_upsert_later_page_without_entries_empties_its_snapshot(spark):
+    from candlelake.session import fresh_location
+
+    table = fresh_location(spark, "upsert-empty")
+    full = pages_df(spark, [(200, page_html('id="__NEXT_DATA__"', next_data(LISTING)))])
+    rankings.merge_pages(spark, table, full)
+    assert rankings.read_rankings_table(spark, table).count() == 3
+    empty_listing = json.dumps({"cryptocurrency": {"listingHistorical": {"data": [7, None]}}})
+    later = pages_df(spark, [(200, page_html('id="__NEXT_DATA__"', next_data(LISTING))), (200, page_html('id="__NEXT_DATA__"', next_data(empty_listing)))])
+    later = later.where("page_id = 1")
+    assert rankings.merge_pages(spark, table, later) == 1
+    assert rankings.read_rankings_table(spark, table).count() == 0
+    assert rankings.merge_pages(spark, table, full) == 0

@@ -59,6 +59,7 @@ QUERIES = {
     "backfill_plan": trades.backfill_plan,
     "label_job": label_jobs.label_job,
     "run_summary": label_jobs.run_summary,
+    "finalize_labels": label_jobs.finalize_labels,
     "label_rebuild_stale": label_jobs.label_rebuild_stale,
     "label_daily_increment": label_jobs.label_daily_increment,
     "label_write_check": label_jobs.label_write_check,
