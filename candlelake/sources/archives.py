@@ -124,7 +124,13 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     # Opening archives is the CPU-heavy step.  When the input arrives in fewer
     # splits than there are cores (a few large row groups), spread the archives
     # out first; a large landing area already splits into many tasks.
-    cores = archives.sparkSession.sparkContext.defaultParallelism
+    spark = archives.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < cores:
         rows = rows.repartition(cores, "path")
-    return rows.mapInArrow(_unpack, UNPACKED_SCHEMA)
+    unpacked = rows.mapInArrow(_unpack, UNPACKED_SCHEMA)
+    # One archive is opened by one task (a ZIP member cannot be split), but its
+    # lines need not stay there: spreading them round-robin lets parsing and
+    # checks of a very large archive run on every core.  The per-archive checks
+    # are aggregates keyed by path, so they combine across tasks.
+    return unpacked.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -44,8 +44,13 @@ def write_partitions(
     partition_by: list[str],
     sort_within: list[str] | None = None,
 ) -> None:
-    """Write ``df`` under ``root`` partitioned by ``partition_by``, zstd, replacing only those partitions."""
-    out = df
+    """Write ``df`` under ``root`` partitioned by ``partition_by``, zstd, replacing only those partitions.
+
+    A REBALANCE by the partition keys gathers each partition's rows into few
+    tasks (so a day is a few files, not one per upstream task); adaptive
+    execution coalesces small partitions and splits an oversized one.
+    """
+    out = df.hint("rebalance", *partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
     (

@@ -72,7 +72,10 @@ class BatchFolders:
         self.partition_by = partition_by
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        writer = df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").option("compression", "zstd")
+        out = df.select(*[f.name for f in self.schema.fields])
+        if self.partition_by:
+            out = out.hint("rebalance", *self.partition_by)
+        writer = out.write.mode("overwrite").option("compression", "zstd")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.root}/batch_id={batch_id}")
