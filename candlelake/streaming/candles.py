@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ..functions.calendar import MS_PER_MINUTE, day_start_ms
 from ..operators import cleaning, labels
-from ..session import fresh_location
+from ..session import ensure_checkpoint_dir, fresh_location
 from ..sources import tables
 from ..sources.candles import KEY_COLUMNS, text_rows, typed_rows
 from .files import BatchFolders, run_until_caught_up, stream_table
@@ -79,27 +79,58 @@ def landed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed.unionByName(text)
 
 
+def restrict_to_days(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of ``stored`` (partitioned by date) on the given days.
+
+    The distinct dates a micro-batch touches are a short list, so they become a
+    literal filter on the ``date`` partition column: Spark then lists and reads
+    only those partitions.  The semi-join keeps exactly the given series-days.
+    """
+    dates = [r["date"] for r in days.select("date").distinct().collect()]
+    pruned = stored.where(F.col("date").isin(dates)) if dates else stored.limit(0)
+    return pruned.join(days.select(*DAY).distinct(), DAY, "left_semi")
+
+
 class CleanStore:
-    """Cleaned candles and day verdicts kept up to date as candle files stream in."""
+    """Cleaned candles and day verdicts kept up to date as candle files stream in.
+
+    The candle store is partitioned by date inside each batch folder, so a
+    micro-batch reads back only the days it touches (dynamic partition
+    pruning on ``date``), not the whole history.
+    """
 
     def __init__(self, root: str) -> None:
-        self.clean = BatchFolders(f"{root}/clean", CLEAN_SCHEMA)
+        self.clean = BatchFolders(f"{root}/clean", CLEAN_SCHEMA, partition_by=("date",))
         self.days = BatchFolders(f"{root}/days", DAYS_SCHEMA)
 
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        """Clean a micro-batch of whole files; keep only candles not seen in earlier batches."""
+    def rows_of(self, spark: SparkSession, days: DataFrame, before: int | None = None) -> DataFrame:
+        """Stored candles of the given days (only their date partitions are read)."""
+        return restrict_to_days(self.clean.read(spark, before=before), days)
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Clean a micro-batch of whole files; keep only candles not seen in earlier batches.
+
+        Returns the days the batch brought (one small row each).
+        """
         spark = batch.sparkSession
+        verdicts = cleaning.day_verdicts(batch).select(*DAY, "valid").checkpoint()
         clean = cleaning.clean_candles(batch)
-        seen = self.clean.read(spark, before=batch_id).select(*KEY)
+        seen = self.rows_of(spark, verdicts, before=batch_id).select(*KEY)
         self.clean.write(clean.join(seen, KEY, "left_anti"), batch_id)
-        self.days.write(cleaning.day_verdicts(batch).select(*DAY, "valid"), batch_id)
+        self.days.write(verdicts, batch_id)
+        return verdicts.select(*DAY)
 
 
 def kline_stream_clean(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Cleaned candles kept up to date as candle files stream in; returns the store."""
     base = root or fresh_location(spark, "stream-clean")
     store = CleanStore(base)
-    run_until_caught_up(landed_stream(spark, tables_dir), store.add, f"{base}/_checkpoint")
+    ensure_checkpoint_dir(spark)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.add(batch, batch_id)
+
+    run_until_caught_up(landed_stream(spark, tables_dir), handle, f"{base}/_checkpoint")
     return store.clean.read(spark).drop("batch_id")
 
 
@@ -115,6 +146,15 @@ def kline_stream_quality(spark: SparkSession, tables_dir: str, root: str | None
     return sink.read(spark).drop("batch_id").select(*QUALITY_COLUMNS)
 
 
+PENDING_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("interval", T.StringType()),
+        T.StructField("date", T.DateType()),
+    ]
+)
+
+
 class LabelStream:
     """Forward-return labels emitted once per candle, as soon as its look-ahead is known.
 
@@ -122,48 +162,70 @@ class LabelStream:
     day is whole once its file has arrived) or when the file of D + 1 has
     arrived, valid or not.  Whatever is still waiting when the stream ends is
     emitted by ``finish`` with the look-ahead that exists then.
+
+    Each micro-batch looks only at the days it brought, the day before each,
+    and the days still waiting after the previous batch (kept as a small
+    table), so its cost does not grow with the history already labelled.
     """
 
     def __init__(self, root: str, max_horizon: int = labels.DEFAULT_HORIZON) -> None:
         self.horizon = labels.check_horizon(max_horizon)
         self.store = CleanStore(root)
-        self.out = BatchFolders(f"{root}/labels", LABEL_SCHEMA)
+        self.out = BatchFolders(f"{root}/labels", LABEL_SCHEMA, partition_by=("date",))
+        self.pending = BatchFolders(f"{root}/pending", PENDING_SCHEMA)
 
     def _emit(self, spark: SparkSession, ready: DataFrame, batch_id: int) -> None:
-        clean = self.store.clean.read(spark).drop("batch_id")
         wanted = ready.select(*DAY).distinct()
         around = wanted.unionByName(wanted.select("symbol", "interval", F.date_add("date", 1).alias("date")))
-        rows = labels.forward_returns(clean.join(around.distinct(), DAY, "left_semi"), self.horizon, only_days=wanted)
+        clean = self.store.rows_of(spark, around).drop("batch_id")
+        rows = labels.forward_returns(clean, self.horizon, only_days=wanted)
         self.out.write(rows.join(ready.select(*KEY), KEY, "left_semi"), batch_id)
 
-    def _waiting(self, spark: SparkSession, batch_id: int | None) -> DataFrame:
-        clean = self.store.clean.read(spark).drop("batch_id")
-        emitted = self.out.read(spark, before=batch_id).select(*KEY)
-        return clean.join(emitted, KEY, "left_anti")
+    def _last_pending(self, spark: SparkSession, before: int) -> DataFrame:
+        earlier = self.pending.read(spark, before=before)
+        last = earlier.agg(F.max("batch_id")).first()[0]
+        return earlier.where(F.col("batch_id") == F.lit(last)).select(*DAY) if last is not None else earlier.select(*DAY)
+
+    def _waiting(self, spark: SparkSession, days: DataFrame, batch_id: int) -> DataFrame:
+        clean = self.store.rows_of(spark, days).drop("batch_id")
+        emitted = restrict_to_days(self.out.read(spark, before=batch_id), days)
+        return clean.join(emitted.select(*KEY), KEY, "left_anti")
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        self.store.add(batch, batch_id)
-        waiting = self._waiting(spark, batch_id)
-        arrived = self.store.days.read(spark).select(
-            "symbol", "interval", F.date_sub("date", 1).alias("date")
-        ).distinct().withColumn("_next", F.lit(True))
+        arrived_now = self.store.add(batch, batch_id)
+        relevant = (
+            arrived_now.unionByName(arrived_now.select("symbol", "interval", F.date_sub("date", 1).alias("date")))
+            .unionByName(self._last_pending(spark, batch_id))
+            .distinct()
+            .checkpoint()
+        )
+        waiting = self._waiting(spark, relevant, batch_id).checkpoint()
+        arrived = (
+            self.store.days.read(spark)
+            .select("symbol", "interval", F.date_sub("date", 1).alias("date"))
+            .distinct()
+            .withColumn("_next", F.lit(True))
+        )
         inside = F.col("open_time") + F.lit(self.horizon * MS_PER_MINUTE) < day_start_ms(F.col("date")) + F.lit(
             86_400_000
         )
-        ready = waiting.join(arrived, DAY, "left").where(inside | F.col("_next").isNotNull())
-        self._emit(spark, ready.select(*KEY), batch_id)
+        marked = waiting.join(arrived, DAY, "left").withColumn("_ready", inside | F.col("_next").isNotNull())
+        self._emit(spark, marked.where("_ready").select(*KEY), batch_id)
+        self.pending.write(marked.where(~F.col("_ready")).select(*DAY).distinct(), batch_id)
 
     def finish(self, spark: SparkSession) -> None:
         """End of stream: emit every candle still waiting (its look-ahead is final now)."""
         last = self.out.read(spark).agg(F.max("batch_id")).first()[0]
         final_id = (last if last is not None else -1) + 1
-        self._emit(spark, self._waiting(spark, final_id).select(*KEY), final_id)
+        days = self._last_pending(spark, final_id)
+        self._emit(spark, self._waiting(spark, days, final_id).select(*KEY), final_id)
 
 
 def kline_stream_labels(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Labels maintained over streaming candle files; returns every label emitted."""
     base = root or fresh_location(spark, "stream-labels")
+    ensure_checkpoint_dir(spark)
     job = LabelStream(base)
     run_until_caught_up(landed_stream(spark, tables_dir), job.add, f"{base}/_checkpoint")
     job.finish(spark)

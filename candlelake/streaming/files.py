@@ -82,11 +82,13 @@ class BatchFolders:
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """All rows written so far (only batches before ``before`` when given)."""
-        full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        data = [f for f in self.schema.fields if f.name not in self.partition_by]
+        parts = [f for f in self.schema.fields if f.name in self.partition_by]
+        full = T.StructType(data + [T.StructField("batch_id", T.LongType())] + parts)
         try:
             df = spark.read.schema(full).parquet(self.root)
         except AnalysisException:
             return spark.createDataFrame([], full)
         if before is not None:
             df = df.where(F.col("batch_id") < before)
-        return df
+        return df.select(*[f.name for f in self.schema.fields], "batch_id")
