@@ -20,10 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import MS_PER_MINUTE, utc_date
-from ..sources.candles import FILE_KEY, KEY_COLUMNS, file_order, with_file_position
-
-CHECK_REASONS = ("fractional_time", "off_minute", "off_day")
-
+from ..sources.candles import FILE_KEY, KEY_COLUMNS, file_order
 
 def off_minute(open_time: Column) -> Column:
     """True for a time that is not on a whole UTC minute."""
@@ -167,11 +164,6 @@ def day_verdicts(landed: DataFrame) -> DataFrame:
     return file_report(landed).select(*KEY_COLUMNS, "valid", "reason")
 
 
-def positioned(landed: DataFrame) -> DataFrame:
-    """Landed rows with ``pos``, their 0-based position in the daily file."""
-    return with_file_position(landed)
-
-
 def keep_first(positioned_rows: DataFrame) -> DataFrame:
     """One row per (file, open_time): the first in file order, whatever its close."""
     return (

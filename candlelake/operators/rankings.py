@@ -29,8 +29,6 @@ NEXT_DATA_SCRIPT = (
 
 LISTING_PATH = "$.cryptocurrency.listingHistorical.data"
 
-TRIAGE_STATUSES = ("http_error", "no_script", "bad_json", "empty_state", "bad_state", "no_listing", "ok")
-
 RANKING_COLUMNS = (
     "snapshot_date",
     "rank",
@@ -44,16 +42,6 @@ RANKING_COLUMNS = (
     "circulating_supply",
 )
 
-# Listing entry field -> ranking column; quote fields are read from quote.USD.
-ENTRY_FIELDS = {"rank": "cmcRank", "name": "name", "symbol": "symbol", "circulating_supply": "circulatingSupply"}
-USD_FIELDS = {
-    "market_cap": "marketCap",
-    "price": "price",
-    "volume24h": "volume24h",
-    "percent_change_24h": "percentChange24h",
-    "percent_change_7d": "percentChange7d",
-}
-
 
 def embedded_script(html: Column) -> Column:
     """Text of the first ``__NEXT_DATA__`` script element, or null."""

@@ -28,11 +28,6 @@ FIELDS = (
 )
 
 
-def archive_summaries(unpacked: DataFrame) -> DataFrame:
-    """One row per archive: path, symbol, day, csv_members."""
-    return unpacked.where(F.col("line_no").isNull()).select("path", "symbol", "day", "csv_members")
-
-
 def archive_lines(unpacked: DataFrame) -> DataFrame:
     """Lines of single-CSV archives: path, symbol, day, member, line_no, line."""
     return unpacked.where(F.col("line_no").isNotNull()).select("path", "symbol", "day", "member", "line_no", "line")

@@ -1,7 +1,5 @@
 """Streaming jobs over candle files landing day by day, across a restart."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 

@@ -1,12 +1,10 @@
 """Trade archives: brute-force checks against Python's zipfile on the landed table, and made-up archives."""
 
-import datetime as dt
 import io
 import zipfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from candlelake.operators import trades as trade_ops
 from candlelake.plans import trades
