@@ -196,3 +196,4 @@ def repeated_times(positioned_rows: DataFrame) -> DataFrame:
             (F.col("distinct_closes") > 1).alias("conflicting"),
         )
     )
+

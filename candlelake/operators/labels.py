@@ -85,7 +85,7 @@ def with_grid(grouped: DataFrame, slots: int) -> DataFrame:
         lambda i: F.struct(i.alias("slot"), F.lit(1).alias("kind"), F.lit(None).cast("double").alias("close")),
     )
     merged = grouped.select(
-        "symbol", "interval", "date", "rows", F.array_sort(F.concat("present", placeholders)).alias("merged")
+        "symbol", "interval", "date", "rows", F.sort_array(F.concat("present", placeholders)).alias("merged")
     )
     grid = F.transform(
         F.filter(
@@ -253,3 +253,4 @@ def forward_context(clean: DataFrame, usable_days: DataFrame, rows_needed: int =
     own = clean.select("symbol", "interval", F.col("date").alias("base_date"), "date", "open_time", "close")
     ahead = following.join(clean, day).select("symbol", "interval", "base_date", "date", "open_time", "close")
     return own.unionByName(ahead)
+
