@@ -44,6 +44,18 @@ def triaged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rankings.triage(pages(spark, tables_dir))
 
 
+def triaged_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triaged pages, parsed once and checkpointed, for queries that need both
+    page statuses and ranking rows (parsing the HTML is the costly step)."""
+    ensure_checkpoint_dir(spark)
+    return triaged(spark, tables_dir).drop("html").checkpoint()
+
+
+def rows_of(t: DataFrame) -> DataFrame:
+    """Ranking rows of already triaged pages."""
+    return rankings.flatten(rankings.listing_entries(t)).select(*ROW_COLUMNS)
+
+
 def page_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fetched page with whether it yields a listing, or why it is skipped."""
     return triaged(spark, tables_dir).select("page_id", "edition", "snapshot_date", "status", "entries")
@@ -87,8 +99,9 @@ def _ranking_rows_with_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranking rows of the latest ok page of each edition and snapshot date."""
-    chosen = rankings.latest_ok_pages(triaged(spark, tables_dir)).select("page_id")
-    return ranking_rows(spark, tables_dir).join(chosen, "page_id", "left_semi")
+    t = triaged_once(spark, tables_dir)
+    chosen = rankings.latest_ok_pages(t).select("page_id")
+    return rows_of(t.join(chosen, "page_id", "left_semi"))
 
 
 def asset_filter(spark: SparkSession, tables_dir: str, asset: str = DEFAULT_ASSET) -> DataFrame:
@@ -164,10 +177,9 @@ def snapshot_calendar(
 def snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and ok pages per calendar snapshot date, plus a total row (snapshot_date null)."""
     cal = rankings.calendar(spark, CALENDAR_START, CALENDAR_END, CALENDAR_STEP_DAYS)
-    per_page = (
-        ranking_rows(spark, tables_dir).groupBy("snapshot_date", "page_id").agg(F.count(F.lit(1)).alias("rows"))
-    )
-    ok_pages = triaged(spark, tables_dir).where(F.col("status") == "ok").select("snapshot_date", "page_id")
+    t = triaged_once(spark, tables_dir)
+    per_page = rows_of(t).groupBy("snapshot_date", "page_id").agg(F.count(F.lit(1)).alias("rows"))
+    ok_pages = t.where(F.col("status") == "ok").select("snapshot_date", "page_id")
     per_date_pages = ok_pages.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("pages_ok"))
     per_date_rows = per_page.groupBy("snapshot_date").agg(F.sum("rows").alias("rows"))
     dated = (
@@ -190,7 +202,7 @@ def snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per edition and snapshot date: fetches, triage outcomes and the chosen page's rows."""
-    t = triaged(spark, tables_dir)
+    t = triaged_once(spark, tables_dir)
     report = t.groupBy("edition", "snapshot_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("fetches"),
         F.count_if(F.col("status") == "ok").cast("bigint").alias("ok_fetches"),
@@ -200,8 +212,7 @@ def page_fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     chosen = rankings.latest_ok_pages(t)
     chosen_rows = (
-        ranking_rows(spark, tables_dir)
-        .join(chosen.select("page_id"), "page_id", "left_semi")
+        rows_of(t.join(chosen.select("page_id"), "page_id", "left_semi"))
         .groupBy("edition", "snapshot_date")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -400,7 +411,7 @@ def merge_pages(spark: SparkSession, table_path: str, batch: DataFrame) -> int:
     number of snapshots replaced.
     """
     ensure_checkpoint_dir(spark)
-    t = rankings.triage(batch)
+    t = rankings.triage(batch).drop("html").checkpoint()
     best = rankings.latest_ok_pages(t).join(t.select("page_id", "fetched_at"), "page_id")
     existing = _read_stored(spark, table_path)
     if existing is not None:

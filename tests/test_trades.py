@@ -1,5 +1,6 @@
 """Trade archives: brute-force checks against Python's zipfile on the landed table, and made-up archives."""
 
+import datetime as dt
 import io
 import zipfile
 
@@ -158,3 +159,31 @@ def test_backfill_statuses_and_rerun(spark, sf001, tmp_path):
             assert r["rows"] > 0
         else:
             assert r["rows"] is None
+
+
+def test_backfill_plan_statuses_and_force(spark):
+    from candlelake.session import fresh_location
+
+    days = ["2024-01-01", "2024-01-02", "2024-01-03"]
+    text = {d: GOOD.replace("1704153599999", str(1704067200000 + i * 86_400_000 + 5)).replace(
+        "1704067200000", str(1704067200000 + i * 86_400_000)) for i, d in enumerate(days)}
+    landed = spark.createDataFrame(
+        [(f"landing/aggTrades/AAA/AAA-aggTrades-{d}.zip", "AAA", d, made_up_archive({f"AAA-aggTrades-{d}.csv": text[d]}))
+         for d in days],
+        "path string, symbol string, day string, content binary",
+    )
+    listing = spark.createDataFrame(
+        [("raw/aggTrades/symbol=AAA/date=2024-01-02/data.parquet", 10, dt.datetime(2024, 1, 5), "e")],
+        "key string, size_bytes bigint, last_modified timestamp, etag string",
+    )
+
+    def run(force):
+        requests = spark.createDataFrame(
+            [(i, " aaa", d, dt.datetime(2024, 1, 4), force) for i, d in enumerate(days)],
+            "request_id bigint, symbol string, day string, requested_at timestamp, force_overwrite boolean",
+        )
+        m = trades.run_backfill(spark, requests, landed, listing, fresh_location(spark, "t2"))
+        return [(r["already_exists"], r["status"], r["exists_after_run"]) for r in m.orderBy("day_text").collect()]
+
+    assert run(False) == [(False, "uploaded", True), (True, "skipped_exists", True), (False, "uploaded", True)]
+    assert [s for _, s, _ in run(True)] == ["uploaded", "uploaded", "uploaded"]
