@@ -197,3 +197,27 @@ def repeated_times(positioned_rows: DataFrame) -> DataFrame:
         )
     )
 
+
+
+def day_validity(landed: DataFrame) -> DataFrame:
+    """Per landed day: valid, first failing check and how many rows have a time.
+
+    Every check counts single rows, so this is a plain aggregate by day that
+    Spark combines map-side: the shuffle carries one small row per day per
+    task, not the candles.  A valid day with timed rows has cleaned candles.
+    """
+    timed = F.col("open_time").isNotNull()
+    counts = landed.groupBy(*KEY_COLUMNS).agg(
+        F.count_if("fractional").alias("fractional_rows"),
+        F.count_if(timed & off_minute(F.col("open_time"))).alias("off_minute_rows"),
+        F.count_if(timed & off_day(F.col("open_time"), F.col("date"))).alias("off_day_rows"),
+        F.count_if(timed).alias("timed_rows"),
+    )
+    reason = (
+        F.when(F.col("fractional_rows") > 0, F.lit("fractional_time"))
+        .when(F.col("off_minute_rows") > 0, F.lit("off_minute"))
+        .when(F.col("off_day_rows") > 0, F.lit("off_day"))
+    )
+    return counts.select(
+        *KEY_COLUMNS, reason.isNull().alias("valid"), reason.alias("reason"), F.col("timed_rows").cast("bigint")
+    )
