@@ -4,6 +4,8 @@ import pytest
 
 from candlelake.plans import candles, label_jobs, lake, rankings, trades
 from candlelake.plans import sql as reference_sql
+from candlelake.streaming import candles as candle_streams
+from candlelake.streaming import landing
 
 from .support import assert_same_rows, reference_rows, spark_rows
 
@@ -65,6 +67,10 @@ QUERIES = {
     "label_write_check": label_jobs.label_write_check,
     "time_ordered_output": label_jobs.time_ordered_output,
     "stale_label_changes": label_jobs.stale_label_changes,
+    "kline_stream_clean": candle_streams.kline_stream_clean,
+    "kline_stream_quality": candle_streams.kline_stream_quality,
+    "kline_stream_labels": candle_streams.kline_stream_labels,
+    "page_stream_rankings": landing.page_stream_rankings,
 }
 
 
