@@ -134,7 +134,7 @@ def run_backfill(
 
     Plan (with existence) before any write -> per-day decision -> whole-archive
     validation -> partitioned write -> existence re-checked from a fresh
-    listing of ``target_root`` combined with the original listing.
+    listing of ``target_root`` combined with the given listing.
     """
     planned = backfill.plan(requests, listing)
     decided = backfill.decide(planned, backfill.archive_counts(landed))
