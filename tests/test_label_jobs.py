@@ -68,3 +68,17 @@ def test_one_file_per_day_in_time_order(spark, sf001):
         F.count("*").alias("n"), F.max("file_pos").alias("m"), F.count_distinct("file_pos").alias("d")
     ).where("m != n - 1 or d != n")
     assert bad.isEmpty()
+
+
+def test_concurrent_runs_write_each_day_once(spark, sf001):
+    report = label_jobs.label_job_concurrent(spark, sf001).collect()
+    assert report and all(r["complete_once"] for r in report)
+    assert {r["written_by"] for r in report} <= {"a", "b"}
+
+
+def test_claims_give_each_day_one_owner():
+    claims = label_jobs.DayClaims()
+    days = [("A", "1m", dt.date(2024, 1, d)) for d in range(1, 6)]
+    first = claims.claim("a", days[:4])
+    second = claims.claim("b", days[2:])
+    assert first == set(days[:4]) and second == {days[4]}
