@@ -101,18 +101,16 @@ def returns_from_futures(futures: Column, base: Column, horizon: int) -> Column:
     """Safe returns of one base close against an array of future closes, as ARRAY<FLOAT>.
 
     Same rule as ``functions.numeric.safe_return``, arranged for speed: the
-    base is checked once per row (null, zero or non-finite gives all zeros),
-    so the per-horizon expression is only a division and a finiteness test.
+    base is checked once per row (null, zero or non-finite gives all zeros);
+    one pass divides, a second turns non-finite or missing results into 0 and
+    narrows to FLOAT, so no expression is evaluated twice per element.
     """
     inf = float("inf")
     usable = base.isNotNull() & (base != 0) & (F.abs(base) < inf)
     zero = F.lit(0.0).cast("float")
-
-    def one(f: Column) -> Column:
-        ret = (f - base) / base
-        return F.coalesce(to_label(F.when(F.abs(ret) < inf, ret)), zero)
-
-    return F.when(usable, F.transform(futures, one)).otherwise(F.array_repeat(zero, horizon))
+    ratios = F.transform(futures, lambda f: (f - base) / base)
+    labelled = F.transform(ratios, lambda r: F.coalesce(to_label(F.when(F.abs(r) < inf, r)), zero))
+    return F.when(usable, labelled).otherwise(F.array_repeat(zero, horizon))
 
 
 def forward_returns(
