@@ -6,6 +6,8 @@
     python -m candlelake backfill --tables DIR --target DIR
     python -m candlelake gaps     --tables DIR --target DIR
     python -m candlelake rankings --tables DIR --out DIR [--asset TICKER]
+    python -m candlelake stream-labels --typed DIR [--text DIR] --root DIR [--max-files N] [--final]
+    python -m candlelake stream-clean  --typed DIR [--text DIR] --root DIR [--max-files N]
 
 The session comes from ``spark-submit``/``pyspark`` settings (master,
 ``spark.checkpoint.dir``, memory); the job settings of ``candlelake.session``
@@ -18,6 +20,8 @@ import argparse
 import sys
 
 from .plans import label_jobs, rankings, trades
+from .streaming import candles as candle_streams
+from .streaming.files import run_until_caught_up
 from .session import build_session
 
 
@@ -48,6 +52,15 @@ def _parser() -> argparse.ArgumentParser:
     ranks.add_argument("--tables", required=True)
     ranks.add_argument("--out", required=True)
     ranks.add_argument("--asset", default=rankings.DEFAULT_ASSET)
+    for name, text in (("stream-labels", "label candle files landing in folders, from a checkpoint"),
+                       ("stream-clean", "clean candle files landing in folders, from a checkpoint")):
+        p = sub.add_parser(name, help=text)
+        p.add_argument("--typed", required=True, help="landing folder of typed candle files")
+        p.add_argument("--text", help="landing folder of text-landed candle files")
+        p.add_argument("--root", required=True, help="stores and stream checkpoint")
+        p.add_argument("--max-files", type=int, help="files per micro-batch")
+        if name == "stream-labels":
+            p.add_argument("--final", action="store_true", help="the stream has ended: emit what still waits")
     return parser
 
 
@@ -70,6 +83,22 @@ def main(argv: list[str] | None = None) -> int:
         trades.backfill_job(spark, args.tables, args.target).orderBy("symbol", "day_text").show(1000, truncate=False)
     elif args.job == "gaps":
         trades.trade_gap_backfill(spark, args.tables, args.target).orderBy("symbol", "date").show(1000, truncate=False)
+    elif args.job in ("stream-labels", "stream-clean"):
+        stream = candle_streams.landing_stream(spark, args.typed, args.text, args.max_files)
+        if args.job == "stream-labels":
+            job = candle_streams.LabelStream(args.root)
+            run_until_caught_up(stream, job.add, f"{args.root}/_checkpoint")
+            if args.final:
+                job.finish(spark)
+            print(f"labels emitted so far: {job.out.read(spark).count()}")
+        else:
+            store = candle_streams.CleanStore(args.root)
+
+            def handle(batch, batch_id):
+                store.add(batch, batch_id)
+
+            run_until_caught_up(stream, handle, f"{args.root}/_checkpoint")
+            print(f"cleaned candles so far: {store.clean.read(spark).count()}")
     else:
         run = rankings.run_ranking_job(spark, args.tables, args.asset, args.out)
         print(f"rows: {run.rows.count()}  all: {run.all_csv}  asset: {run.asset_csv}")

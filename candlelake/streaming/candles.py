@@ -16,7 +16,7 @@ from ..operators import cleaning, labels
 from ..session import ensure_checkpoint_dir, fresh_location
 from ..sources import tables
 from ..sources.candles import KEY_COLUMNS, text_rows, typed_rows
-from .files import BatchFolders, run_until_caught_up, stream_table
+from .files import BatchFolders, run_until_caught_up, stream_files, stream_table
 
 DAY = list(KEY_COLUMNS)
 KEY = [*DAY, "open_time"]
@@ -72,6 +72,23 @@ QUALITY_SCHEMA = T.StructType(
 )
 
 
+def landing_stream(
+    spark: SparkSession, typed_dir: str, text_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Candle files landing in folders (typed, and optionally text-landed) as one stream of rows.
+
+    Each folder must already hold at least one file, whose schema the stream uses.
+    """
+    typed_schema = spark.read.parquet(typed_dir).schema
+    stream = typed_rows(stream_files(spark, typed_dir, typed_schema, "*.parquet", max_files_per_trigger))
+    if text_dir:
+        text_schema = spark.read.parquet(text_dir).schema
+        stream = stream.unionByName(
+            text_rows(stream_files(spark, text_dir, text_schema, "*.parquet", max_files_per_trigger))
+        )
+    return stream
+
+
 def landed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed and text candle files as one stream of landed rows."""
     typed = typed_rows(stream_table(spark, tables_dir, tables.CANDLES))
