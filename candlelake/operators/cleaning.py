@@ -42,15 +42,14 @@ def per_time(landed: DataFrame) -> DataFrame:
     """One row per (file, open_time) with its copies and the first row's close.
 
     Rows without a time form one group per file (kept for counting only).
-    ``first`` is the file-order key of the kept row.  The day keys lead the
-    grouping so that its sort order also serves the per-day window after it.
+    The day keys lead the grouping so that its sort order also serves the
+    per-day window after it.
     """
     order = file_order()
     return by_day(landed).groupBy(*KEY_COLUMNS, "source", "open_time").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_if("fractional").alias("fractional_rows"),
         F.min_by("close", order).alias("close"),
-        F.min(order).alias("first"),
     )
 
 
