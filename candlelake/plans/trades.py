@@ -187,7 +187,12 @@ def run_gap_backfill(spark: SparkSession, listing: DataFrame, landed: DataFrame,
     """Backfill every candle day lacking trades that has a landed archive; never touches existing days."""
     inv = lake.inventory(listing)
     candle = lake.dataset_days(inv, keys.KLINES).select("symbol", "date").distinct()
-    have = lake.dataset_days(inv, keys.TRADES).select("symbol", "date")
+    # Trade days count as present when the listing has them or an earlier run
+    # already wrote them under the target, so a rerun only retries what failed.
+    written = backfill.written_trade_days(list_parquet_objects(spark, target_root)).select(
+        "symbol", F.try_to_date("day_text", "yyyy-MM-dd").alias("date")
+    )
+    have = lake.dataset_days(inv, keys.TRADES).select("symbol", "date").unionByName(written)
     missing = candle.join(have, ["symbol", "date"], "left_anti").withColumn(
         "day_text", F.date_format("date", "yyyy-MM-dd")
     )

@@ -187,3 +187,13 @@ def test_backfill_plan_statuses_and_force(spark):
 
     assert run(False) == [(False, "uploaded", True), (True, "skipped_exists", True), (False, "uploaded", True)]
     assert [s for _, s, _ in run(True)] == ["uploaded", "uploaded", "uploaded"]
+
+
+def test_gap_backfill_rerun_only_retries_failures(spark, sf001):
+    from candlelake.session import fresh_location
+
+    target = fresh_location(spark, "gaps")
+    first = trades.trade_gap_backfill(spark, sf001, target).collect()
+    assert any(r["status"] == "uploaded" for r in first)
+    again = trades.trade_gap_backfill(spark, sf001, target).collect()
+    assert {(r["symbol"], r["date"]) for r in again} == {(r["symbol"], r["date"]) for r in first if r["status"] != "uploaded"}
