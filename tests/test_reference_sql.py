@@ -84,3 +84,26 @@ def test_query_matches_reference(spark, sf001, name):
     df = QUERIES[name](spark, sf001)
     assert list(df.columns) == list(expected.columns)
     assert_same_rows(spark_rows(df), expected)
+
+
+ODD_CASES = [
+    "kline_clean",
+    "forward_returns",
+    "duplicate_candle_report",
+    "kline_quality_report",
+    "partition_inventory",
+    "lake_junk_keys",
+    "page_triage",
+    "listing_entry_rejects",
+    "request_normalize",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_query_matches_reference_on_odd_tables(spark, name):
+    """Tables with nulls, repeated rows and repeated keys."""
+    from .support import data_dir
+
+    odd = data_dir("odd")
+    expected = reference_rows(odd, reference_sql.load(name))
+    assert_same_rows(spark_rows(QUERIES[name](spark, odd)), expected)
