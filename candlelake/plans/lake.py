@@ -142,8 +142,13 @@ def kline_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     empty = empty_candle_days(spark, tables_dir).groupBy("symbol", "interval").agg(
         F.count(F.lit(1)).alias("empty_days")
     )
-    prepared = candles.cleaned_once(spark, tables_dir)
-    per_day = cleaning.day_summary_from_verdicts(prepared)
+    # Per landed day: the checks and the number of distinct candle times (the
+    # cleaned candles of a valid day) -- aggregates only, no copy of the candles.
+    landed = candles.landed(spark, tables_dir)
+    distinct_times = landed.where(F.col("open_time").isNotNull()).groupBy("symbol", "interval", "date").agg(
+        F.count_distinct("open_time").alias("candles")
+    )
+    per_day = cleaning.day_validity(landed).join(distinct_times, ["symbol", "interval", "date"], "left")
     verdicts = per_day.groupBy("symbol", "interval").agg(F.count_if(~F.col("valid")).alias("invalid_days"))
     clean = (
         per_day.where(F.col("valid") & (F.col("candles") > 0))
