@@ -96,6 +96,12 @@ ODD_CASES = [
     "page_triage",
     "listing_entry_rejects",
     "request_normalize",
+    "forward_context",
+    "kline_gap_report",
+    "flatten_listing",
+    "snapshot_counts",
+    "backfill_plan",
+    "kline_coverage",
 ]
 
 
