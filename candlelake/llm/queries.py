@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import language_id, packing, pieces, quality_rules, secret_scan
+from . import language_id, packing, pieces, quality_rules, secret_scan, shingle_join
 from .text import fold
 
 
@@ -50,3 +50,8 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and verdict of every document, with cutoffs learned from ``labels``."""
     return quality_rules.judge(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def join_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of near copies it belongs to."""
+    return shingle_join.similar_documents(read_table(spark, tables_dir, "documents"))
