@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from .text import prepare
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the graph, and no node's neighbours are ever gathered in one place: they are
     only reduced to a minimum and joined with it.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
+    prepare(edges.sparkSession)
     current = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     current = current.distinct().checkpoint()
     seen = None

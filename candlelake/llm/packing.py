@@ -14,6 +14,8 @@ falls into one run of the plan.
 
 from __future__ import annotations
 
+import os
+from array import array
 from zlib import crc32
 
 import numpy as np
@@ -22,8 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
-from .text import documents_of, map_rows
+from .text import documents_of, map_rows, prepare
 
 SEQUENCE_LENGTH = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -41,6 +42,8 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a worker per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = tokenizers.Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
@@ -59,7 +62,7 @@ class WordTokenizer:
             split[word] = body.lower() if body.isascii() else body, word[len(body) :]
         fresh = list({part for parts in split.values() for part in parts} - self.known.keys())
         found = self.library.encode_batch_fast(fresh, add_special_tokens=False)
-        self.known.update((word, np.array(own.ids, "<u4").tobytes()) for word, own in zip(fresh, found))
+        self.known.update((word, array("I", own.ids).tobytes()) for word, own in zip(fresh, found))
         self.known.update((word, self.known[body] + self.known[tail]) for word, (body, tail) in split.items())
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
@@ -183,7 +186,7 @@ def pack(docs: DataFrame, definition: str, capacity: int = SEQUENCE_LENGTH) -> D
     0; only documents longer than a sequence are cut.  Null and empty texts are
     the end id alone.  Repeated rows are packed as often as they occur.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     cut = pieces(docs, definition, capacity).checkpoint()
     by_task = cut.groupBy("length", "task").agg(F.count("*").alias("own"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)

@@ -25,8 +25,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
-from .text import WINDOW, map_rows, window_hashes, words
+from .text import WINDOW, map_rows, prepare, window_hashes, words
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
@@ -178,7 +177,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **limits: f
     Null and empty texts fail (no words).  Repeated rows are judged alike.  With
     no labels, or an unlabelled stratum, only the two fixed rules reject.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     measured = signals(docs, stratum).checkpoint()
     cutoffs = learn_cutoffs(measured, labels, **limits).checkpoint()
     if cutoffs.count() <= BROADCAST_STRATA:

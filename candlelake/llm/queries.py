@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import language_id, packing, pieces, quality_rules, secret_scan, shingle_join
+from . import language_id, license_scan, packing, personal_data, pieces, quality_rules, secret_scan, shingle_join
 from .text import fold
 
 
@@ -55,3 +55,13 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of near copies it belongs to."""
     return shingle_join.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices of every document."""
+    return license_scan.scan(read_table(spark, tables_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.find(read_table(spark, tables_dir, "documents"))

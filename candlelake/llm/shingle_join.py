@@ -30,9 +30,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
 from .components import connected_components
-from .text import documents_of, map_rows, shingles
+from .text import documents_of, map_rows, prepare, shingles
 
 SIMILARITY = 80  # percent
 SKETCH = 48
@@ -181,7 +180,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     texts without words have an empty set and stay alone.  Rows that repeat an id
     are documents of their own that share the id.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     profiled = profiles(docs).checkpoint()
     sets = _full_sets(docs, _with_partners(profiled)).checkpoint()
     component = connected_components(links(sets)).withColumnRenamed("node", "set_id")

@@ -12,11 +12,13 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ..session import ensure_checkpoint_dir
+
 WINDOW = 5
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ROWS_PER_SLICE = 256
@@ -96,3 +98,13 @@ def fold(doc_id: str, folds: int) -> F.Column:
 
     A null id has a null fold."""
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(folds))
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make a session ready for operators that save intermediate results.
+
+    Results go to the cluster's shared checkpoint folder, so the shuffle files
+    behind them are of no more use; Spark then removes them after each execution.
+    """
+    ensure_checkpoint_dir(spark)
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
