@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .text import map_rows
+from .text import keyed, map_rows, without
 
 CELLS = 4096
 CENTROIDS_PER_LANGUAGE = 4
@@ -159,3 +159,8 @@ def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return map_rows(rows, "doc_id long, lang_pred string, score double, rejected boolean", work)
+
+
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose language is not recognised; ``lang`` is what it learns from."""
+    return without(docs, identify(keyed(docs), docs).where("rejected"))

@@ -25,7 +25,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import WINDOW, map_rows, prepare, window_hashes, words
+from .text import WINDOW, keyed, map_rows, prepare, row_key, window_hashes, without, words
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
@@ -194,3 +194,10 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **limits: f
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *GRIDS
         )
     )
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the rows that the rules reject."""
+    of_rows = docs.select("doc_id", row_key().alias("key")).join(labels.select("doc_id", "quality"), "doc_id")
+    verdicts = judge(keyed(docs), of_rows.select(F.col("key").alias("doc_id"), "quality"))
+    return without(docs, verdicts.where("NOT kept"))

@@ -13,7 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import language_id, license_scan, packing, personal_data, pieces, quality_rules, secret_scan, shingle_join
+from . import (
+    class_model,
+    language_id,
+    license_scan,
+    packing,
+    personal_data,
+    pieces,
+    quality_rules,
+    secret_scan,
+    shingle_join,
+    vector_links,
+)
 from .text import fold
 
 
@@ -65,3 +76,13 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.find(read_table(spark, tables_dir, "documents"))
+
+
+def link_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its near duplicates of the same label."""
+    return vector_links.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of the documents is held out from learning."""
+    return class_model.score(read_table(spark, tables_dir, "documents"), fold("doc_id", 7) == 2)

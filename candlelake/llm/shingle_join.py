@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .text import documents_of, map_rows, prepare, shingles
+from .text import documents_of, keyed, map_rows, prepare, shingles, without
 
 SIMILARITY = 80  # percent
 SKETCH = 48
@@ -194,3 +194,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     return rows.join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of every group of near copies; repeated rows are copies too."""
+    found = similar_documents(keyed(docs)).checkpoint()
+    kept = without(docs, found.where("doc_id <> component_id"))
+    if found.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    return kept.dropDuplicates(["doc_id", "text"])

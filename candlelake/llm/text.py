@@ -22,6 +22,8 @@ from ..session import ensure_checkpoint_dir
 WINDOW = 5
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ROWS_PER_SLICE = 256
+# Up to so many 8-byte keys are sent to every executor instead of shuffling the texts.
+BROADCAST_KEYS = 1_000_000
 
 
 def words(text: str | None) -> list[bytes]:
@@ -108,3 +110,22 @@ def prepare(spark: SparkSession) -> None:
     """
     ensure_checkpoint_dir(spark)
     spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def row_key() -> F.Column:
+    """What tells one document from another: its id and text together."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row key in place of the id, so that results can be matched to rows."""
+    return docs.withColumn("doc_id", row_key())
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key is in the ``doc_id`` column of ``rejected``."""
+    prepare(docs.sparkSession)
+    keys = rejected.select(F.col("doc_id").alias("rejected_key")).distinct().checkpoint()
+    if keys.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return docs.join(keys, row_key() == F.col("rejected_key"), "left_anti")
