@@ -37,7 +37,7 @@ SIMILARITY = 80  # percent
 SKETCH = 48
 SKETCH_SHARED = 15
 # Cells of the token count table; two to the power of this.
-CELL_BITS = 18
+CELL_BITS = 20
 
 
 def _set_id(tokens: np.ndarray) -> int | None:

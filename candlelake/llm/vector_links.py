@@ -4,8 +4,8 @@ Equal vectors form one class first.  The classes of a label are dealt to overlap
 shards, each vector to its nearest cluster centres.  Every shard links its vectors
 in a flat graph and prunes links that a detour covers (robust pruning); the lists
 that a vector received in several shards are united.  Each vector is then searched
-for from its shard's medoid, and the search widens as long as it finds vectors
-within range.  Every shard compares a part of its searches with all its vectors and
+for from its shard's medoid and from its own place, and the search widens as long as
+it finds vectors within range.  Every shard compares a part of its searches with all its vectors and
 repeats them with a wider beam until enough neighbours are found.  Similarities are
 exact, in double precision.
 
@@ -26,7 +26,7 @@ from .components import connected_components
 from .text import map_rows, prepare
 
 SIMILARITY = 0.93
-SHARD = 3000
+SHARD = 1500
 OVERLAP = 3
 MAX_CENTRES = 16_384
 SAMPLE = 20_000
@@ -90,12 +90,12 @@ def build_graph(vectors: np.ndarray) -> list[np.ndarray]:
 
 
 def search(vectors: np.ndarray, lists: list[np.ndarray], start: int, query: int, least: float, beam: int) -> np.ndarray:
-    """Vectors at least ``least`` similar to a query, found by walking the graph from ``start``."""
+    """Vectors at least ``least`` similar to a member of the graph, found by walking from ``start`` and from it."""
     wanted = vectors[query]
     seen = np.zeros(len(vectors), bool)
-    seen[start] = True
-    first = float(vectors[start] @ wanted)
-    waiting, best, found = [(-first, start)], [first], []
+    seen[[start, query]] = True
+    waiting = sorted((-float(vectors[own] @ wanted), own) for own in {start, query})
+    best, found = sorted(-negative for negative, _ in waiting), []
     while waiting:
         negative, own = heappop(waiting)
         # Vectors within range are always followed, others only while they are among the best.
