@@ -17,6 +17,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -67,6 +68,13 @@ def member_lines(stream) -> Iterator[tuple[int, str]]:
             yield number, raw.decode("utf-8", errors="replace")
 
 
+def _read_through(archive: zipfile.ZipFile, member: str) -> None:
+    """Unpack a member once without keeping it, so that its checksum is verified."""
+    with archive.open(member) as stream:
+        while stream.read(1 << 20):
+            pass
+
+
 class _Batcher:
     def __init__(self) -> None:
         self.cols: dict[str, list] = {name: [] for name in _ARROW_SCHEMA.names}
@@ -96,7 +104,10 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             try:
                 archive = zipfile.ZipFile(io.BytesIO(content or b""))
                 members = csv_members(archive)
-            except zipfile.BadZipFile:
+                if len(members) == 1:
+                    _read_through(archive, members[0])
+            except (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, NotImplementedError):
+                # Damaged, encrypted or packed by an unknown method: nothing can be loaded.
                 archive, members = None, []
             single = members[0] if len(members) == 1 else None
             out.add(path, symbols[i], days[i], len(members), single, None, None)

@@ -6,7 +6,7 @@ hold their values as text.  Both kinds are read here into one shape:
     source, symbol, interval, date, file_id, row_index,
     open_time BIGINT, fractional BOOLEAN, close DOUBLE
 
-``file_id`` (a hash of the file path) and ``row_index`` (the row's position in
+``file_id`` (the file path) and ``row_index`` (the row's position in
 its Parquet file, from the ``_metadata`` column) give the file order that
 "keep the first copy" needs, without carrying path strings through shuffles.
 Text values are converted leniently: unparsable text becomes null, and a
@@ -38,7 +38,7 @@ def read_candle_files(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(
         *df.columns,
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+        F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.row_index").alias("row_index"),
     )
 

@@ -233,8 +233,9 @@ class LabelStream:
 
     def finish(self, spark: SparkSession) -> None:
         """End of stream: emit every candle still waiting (its look-ahead is final now)."""
-        last = self.out.read(spark).agg(F.max("batch_id")).first()[0]
-        final_id = (last if last is not None else -1) + 1
+        # The last batch may have left candles waiting without emitting any label.
+        ids = [store.read(spark).agg(F.max("batch_id")).first()[0] for store in (self.out, self.pending)]
+        final_id = max((own for own in ids if own is not None), default=-1) + 1
         days = self._last_pending(spark, final_id)
         self._emit(spark, self._waiting(spark, days, final_id).select(*KEY), final_id)
 

@@ -28,7 +28,8 @@ def stream_table(
 ) -> DataFrame:
     """A streaming read of one landed table's files in a data folder, with file metadata."""
     schema = spark.read.parquet(tables.table_path(tables_dir, name)).schema
-    return stream_files(spark, tables_dir, schema, f"{name}.parquet", max_files_per_trigger)
+    # As a glob, the path may name one file or a folder of part files.
+    return stream_files(spark, tables.table_path(tables_dir, name)[:-1] + "[t]", schema, max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_files(
@@ -47,7 +48,7 @@ def stream_files(
     df = reader.parquet(folder)
     return df.select(
         *df.columns,
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+        F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.row_index").alias("row_index"),
     )
 
