@@ -90,9 +90,9 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _cell_counts(sets: DataFrame) -> np.ndarray:
     """How often each cell's tokens occur, as a power of two above the average cell."""
     cell = F.shiftrightunsigned("token", 64 - CELL_BITS)
-    counted = sets.select(F.explode("tokens").alias("token")).groupBy(cell.alias("cell")).count().toPandas()
+    counted = sets.select(F.explode("tokens").alias("token")).groupBy(cell.alias("cell")).count().toArrow()
     counts = np.zeros(1 << CELL_BITS)
-    counts[counted["cell"].to_numpy(int)] = counted["count"]
+    counts[counted["cell"].to_numpy()] = counted["count"].to_numpy()
     return np.maximum(np.log2(np.maximum(counts, 1) / max(counts.mean(), 1.0)), 0).round().astype(np.uint8)
 
 
