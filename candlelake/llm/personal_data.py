@@ -31,7 +31,6 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 # Tokens that may be an identifier of an unknown form.
 CANDIDATE = r"(?<![^\s:=#(])[A-Za-z]{0,4}[-/]?[0-9][0-9A-Za-z/-]{4,30}[0-9](?![^\s.,;:)!?])"
-CUE_REACH = 40
 LEAST_SEEDS = 5
 RELIABLE = 0.8
 ROUNDS = 3
@@ -60,20 +59,19 @@ CHECKS = {
 
 
 def base_spans(text: Column) -> Column:
-    """Checked matches of all kinds: ``start``, ``kind`` (its number), ``end`` and ``value``, sorted."""
+    """Checked matches of all kinds, sorted: ``start``, ``kind`` (its number), ``end``, ``value`` and ``before``."""
 
     def of(number: int, kind: str) -> Column:
         found = F.filter(match_spans(text, PATTERNS[kind]), lambda span: CHECKS[kind](span["value"]))
         return F.transform(
-            found, lambda s: F.struct(s["start"], F.lit(number).alias("kind"), s["end"], s["value"])
+            found, lambda s: F.struct(s["start"], F.lit(number).alias("kind"), s["end"], s["value"], s["before"])
         )
 
     return F.array_sort(F.concat(*[of(number, kind) for number, kind in enumerate(KINDS)]))
 
 
-def _cue(text: Column, start: Column) -> Column:
-    """The word before a position, in lower case."""
-    before = F.substring(text, F.greatest(start - CUE_REACH, F.lit(0)) + 1, F.least(start, F.lit(CUE_REACH)))
+def _cue(before: Column) -> Column:
+    """The last word in front of an identifier, in lower case."""
     return F.lower(F.regexp_extract(before, r"(?:^|\s)(\S+)\s*$", 1))
 
 
@@ -93,7 +91,7 @@ def _with_base(docs: DataFrame) -> DataFrame:
 
     def seen(span: Column, kind: Column) -> Column:
         return F.struct(
-            span["start"], span["end"], span["value"], kind.alias("kind"), _cue(F.col("text"), span["start"]).alias("cue")
+            span["start"], span["end"], span["value"], kind.alias("kind"), _cue(span["before"]).alias("cue")
         )
 
     mentions = F.concat(

@@ -5,27 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPAN = "struct<start:int,end:int,value:string>"
+SPAN = "struct<start:int,end:int,value:string,before:string>"
+BEFORE = 40
 
 
 def match_spans(text: Column, pattern: Column | str) -> Column:
-    """``start``, ``end`` (exclusive, in characters) and ``value`` of every match, in order.
+    """``start``, ``end`` (exclusive, in characters), ``value`` and ``before`` of every match, in order.
 
-    Splitting a text at the matches yields the gaps between them; adding up the
-    lengths of gaps and matches yields the positions.
+    ``before`` holds the last 40 characters in front of the match.  Splitting a text
+    at the matches yields the gaps between them; adding up the lengths of gaps and
+    matches yields the positions, so a long text is never searched again for each of
+    its matches.  Texts without a match are not split.
     """
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    pairs = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value")
-    )
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    none = F.array().cast(f"array<{SPAN}>")
+    empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), none.alias("found"))
+
+    def last(value: Column) -> Column:
+        return F.right(value, F.lit(BEFORE))
 
     def add(so_far: Column, pair: Column) -> Column:
         start = so_far["at"] + F.char_length(pair["gap"])
         end = start + F.char_length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
+        before = last(F.concat(so_far["tail"], last(pair["gap"])))
+        span = F.struct(
+            start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before")
+        )
         return F.when(pair["value"].isNull(), so_far).otherwise(
-            F.struct(end.alias("at"), F.concat(so_far["found"], F.array(span)).alias("found"))
+            F.struct(
+                end.alias("at"),
+                last(F.concat(before, pair["value"])).alias("tail"),
+                F.concat(so_far["found"], F.array(span)).alias("found"),
+            )
+        )
+
+    def located(values: Column) -> Column:
+        pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
+        return F.when(F.size(values) == 0, none).otherwise(
+            F.aggregate(pairs, empty, add, lambda total: total["found"])
         )
 
-    return F.aggregate(pairs, empty, add, lambda total: total["found"])
+    # The one-element array gives the matches a name, so that they are searched once.
+    return F.get(F.transform(F.array(F.regexp_extract_all(text, pattern, F.lit(0))), located), 0)
