@@ -209,10 +209,11 @@ def forward_context(clean: DataFrame, usable_days: DataFrame, rows_needed: int =
     Starting from day D, following days D+1, D+2, ... are added while each is
     usable (listed and valid; an empty day adds nothing and the walk goes on)
     until at least ``rows_needed`` rows after D are in hand.  ``usable_days``
-    lists (symbol, interval, date) of listed, valid days.
+    lists (symbol, interval, date) of listed, valid days; any other day with
+    candles only starts a walk and never continues one.
 
     Plan: per series, days become one small row each; a running row count P
-    and a run id (consecutive usable days) come from one window per series
+    and a run id (a first day and the usable days right after it) come from one window per series
     over day rows only.  The last day D needs is the first day of its run with
     P >= P(D) + rows_needed -- an as-of lookup done with a second window over
     the run, not a pairwise join -- and the context days are then expanded
@@ -220,12 +221,17 @@ def forward_context(clean: DataFrame, usable_days: DataFrame, rows_needed: int =
     """
     day = ["symbol", "interval", "date"]
     counts = clean.groupBy(*day).agg(F.count(F.lit(1)).alias("rows"))
-    days = usable_days.select(*day).unionByName(counts.select(*day)).distinct().join(counts, day, "left")
-    days = days.withColumn("rows", F.coalesce("rows", F.lit(0)))
+    usable = usable_days.select(*day).distinct().withColumn("usable", F.lit(True))
+    days = usable.join(counts, day, "full").select(
+        *day, F.coalesce("usable", F.lit(False)).alias("usable"), F.coalesce("rows", F.lit(0)).alias("rows")
+    )
     series = Window.partitionBy("symbol", "interval").orderBy("date")
     running = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     days = days.withColumn(
-        "run", F.sum(F.when(F.datediff("date", F.lag("date").over(series)) == 1, 0).otherwise(1)).over(running)
+        "run",
+        F.sum(
+            F.when(F.col("usable") & (F.datediff("date", F.lag("date").over(series)) == 1), 0).otherwise(1)
+        ).over(running),
     ).withColumn("p", F.sum("rows").over(running))
     targets = days.where(F.col("rows") > 0).select(
         "symbol", "interval", "run", F.col("date").alias("base_date"), (F.col("p") + rows_needed).alias("v"),

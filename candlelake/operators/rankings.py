@@ -56,18 +56,32 @@ def _is_object(v: Column) -> Column:
     return F.coalesce(_vtype(v).startswith("OBJECT<"), F.lit(False))
 
 
+def strict_json(text: Column) -> Column:
+    """A whole text as one JSON value; null when it is invalid or anything follows the value.
+
+    The parser stops at the end of the first value.  Here the text is the first of
+    two array elements, and the second, the text's own hash, must be reached too.
+    """
+    seal = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(pair, "$[1]", "bigint") == seal) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def triage(pages: DataFrame) -> DataFrame:
     """Every page with ``status`` (why it is skipped, or 'ok'), ``entries`` and ``listing``.
 
     ``listing`` is the listing array as ARRAY<VARIANT> for 'ok' pages.  The
     first matching status wins: http_error, no_script, bad_json, empty_state,
-    bad_state, no_listing, ok.
+    bad_state, no_listing, ok.  An object that repeats a key keeps the last value;
+    the session is set to read such objects, so that one entry never costs its page.
     """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     script = embedded_script(F.col("html"))
     staged = pages.withColumn("_script", F.when(F.col("status_code") == 200, script))
     staged = staged.withColumn(
         "_doc",
-        F.when(F.col("_script").rlike(r"^\s*\{"), F.try_parse_json("_script")),
+        F.when(F.col("_script").rlike(r"^\s*\{"), strict_json(F.col("_script"))),
     )
     staged = staged.withColumn("_st", F.try_variant_get("_doc", "$.props.initialState", "variant"))
     staged = staged.withColumn("_st_type", _vtype(F.col("_st")))
@@ -82,7 +96,7 @@ def triage(pages: DataFrame) -> DataFrame:
     )
     staged = staged.withColumn(
         "_state",
-        F.when(F.col("_st_type") == "STRING", F.try_parse_json(st_text)).otherwise(F.col("_st")),
+        F.when(F.col("_st_type") == "STRING", strict_json(st_text)).otherwise(F.col("_st")),
     )
     staged = staged.withColumn("listing", F.try_variant_get("_state", LISTING_PATH, "array<variant>"))
     status = (
@@ -116,14 +130,18 @@ def listing_entries(triaged: DataFrame) -> DataFrame:
     )
 
 
+def _is_number(v: Column) -> Column:
+    return _vtype(v).isin("BIGINT", "DOUBLE", "FLOAT") | _vtype(v).startswith("DECIMAL")
+
+
 def _integer(v: Column) -> Column:
-    return F.when(_vtype(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+    """A whole number however it is written, such as 12, 12.0 or 1.2e1."""
+    whole = F.try_variant_get(v, "$", "bigint")
+    return F.when(_is_number(v) & (whole == F.try_variant_get(v, "$", "double")), whole)
 
 
 def _number(v: Column) -> Column:
-    t = _vtype(v)
-    numeric = t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-    return F.when(numeric, F.try_variant_get(v, "$", "double"))
+    return F.when(_is_number(v), F.try_variant_get(v, "$", "double"))
 
 
 def _text(v: Column) -> Column:

@@ -275,6 +275,8 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
 }
+# Stands for an empty field while reading, so that quoted empty text stays text.
+CSV_NULL = "\u0000"
 
 
 def write_csv(rows: DataFrame, path: str, ordered_by: list[str] | None = None) -> bool:
@@ -298,7 +300,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in rankings.RANKING_COLUMNS])
     return (
         spark.read.schema(schema)
-        .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}, multiLine="true")
+        .options(**CSV_OPTIONS | {"nullValue": CSV_NULL, "emptyValue": "", "multiLine": "true"})
         .csv(path)
     )
 

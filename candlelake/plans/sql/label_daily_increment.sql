@@ -3,11 +3,14 @@ WITH {{_lake_ctes}},
 {{_label_manifest_ctes}},
 decided AS (
     SELECT f.*,
-        CASE WHEN NOT f.valid THEN 'invalid'
-             WHEN EXISTS (SELECT 1 FROM stale s WHERE s.symbol = f.symbol AND s."interval" = f."interval" AND s."date" = f."date") THEN 'rebuilt'
-             WHEN f."exists" THEN 'skipped'
+        CASE WHEN f."exists" AND NOT f.is_stale THEN 'skipped'
+             WHEN NOT f.valid THEN 'invalid'
+             WHEN f.is_stale THEN 'rebuilt'
              ELSE 'uploaded' END AS status
-    FROM day_facts f
+    FROM (
+        SELECT d.*, EXISTS (SELECT 1 FROM stale s WHERE s.symbol = d.symbol AND s."interval" = d."interval" AND s."date" = d."date") AS is_stale
+        FROM day_facts d
+    ) f
     WHERE f."date" <= (SELECT max("date") FROM candle_days)
 )
 SELECT symbol, "interval", "date",

@@ -159,3 +159,15 @@ def test_grid_labels_equal_one_offset_lookup(spark):
     for h in (1, 2, 3, 117, 120):
         single = {r["open_time"]: r["label"] for r in labels.return_at(clean, h).collect()}
         assert {t: v[h - 1] for t, v in grid.items()} == pytest.approx(single)
+
+
+def test_look_ahead_ends_before_a_day_that_is_not_listed(spark):
+    days = [dt.date(2024, 1, day) for day in (1, 2, 3, 4)]
+    clean = spark.createDataFrame(
+        [("AAA", "1m", day, number, 1.0) for number, day in enumerate(days)],
+        "symbol string, interval string, date date, open_time long, close double",
+    )
+    usable = clean.where(F.col("date") != F.lit(days[2])).select("symbol", "interval", "date")
+    rows = labels.forward_context(clean, usable, rows_needed=3).collect()
+    got = {(r["base_date"].day, r["date"].day) for r in rows}
+    assert got == {(1, 1), (1, 2), (2, 2), (3, 3), (3, 4), (4, 4)}

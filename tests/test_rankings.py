@@ -153,3 +153,38 @@ def test_upsert_later_page_without_entries_empties_its_snapshot(spark):
     assert rankings.merge_pages(spark, table, later) == 1
     assert rankings.read_rankings_table(spark, table).count() == 0
     assert rankings.merge_pages(spark, table, full) == 0
+
+
+def test_pages_are_read_strictly(spark):
+    attrs = 'id="__NEXT_DATA__"'
+    twice = LISTING.replace('"name": "Alpha"', '"name": "Old", "name": "Alpha"')
+    rows = [
+        (200, page_html(attrs, next_data(LISTING) + " xx")),
+        (200, page_html(attrs, next_data(LISTING) + "] xx")),
+        (200, page_html(attrs, next_data(LISTING) + ", 1")),
+        (200, page_html(attrs, next_data(LISTING + " xx"))),
+        (200, page_html(attrs, "\n" + next_data(twice) + "\n")),
+    ]
+    triaged = rk.triage(pages_df(spark, rows))
+    got = [r["status"] for r in triaged.orderBy("page_id").collect()]
+    assert got == ["bad_json", "bad_json", "bad_json", "bad_state", "ok"]
+    names = rk.flatten(rk.listing_entries(triaged)).where("pos = 0").select("name").collect()
+    assert [r["name"] for r in names] == ["Alpha"]
+
+
+def test_whole_ranks_count_however_they_are_written(spark):
+    ranks = ["12", "12.0", "1.2e1", "12.5", '"12"', "null", "true", "1e30"]
+    entries = ",".join(f'{{"cmcRank": {rank}, "quote": {{"USD": {{}}}}}}' for rank in ranks)
+    listing = f'{{"cryptocurrency": {{"listingHistorical": {{"data": [{entries}]}}}}}}'
+    triaged = rk.triage(pages_df(spark, [(200, page_html('id="__NEXT_DATA__"', next_data(listing)))]))
+    rows = rk.flatten(rk.listing_entries(triaged)).orderBy("pos").collect()
+    assert [r["rank"] for r in rows] == [12, 12, 12, None, None, None, None, None]
+
+
+def test_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
+    texts = ["", None, " ", 'a "b", c\nd']
+    rows = spark.createDataFrame([(str(i), text) for i, text in enumerate(texts)], "snapshot_date string, name string")
+    rows = rows.select(*[c if c in rows.columns else F.lit(None).cast("double").alias(c) for c in rk.RANKING_COLUMNS])
+    assert rankings.write_csv(rows, str(tmp_path / "out"))
+    back = rankings.read_csv_text(spark, str(tmp_path / "out")).orderBy("snapshot_date").collect()
+    assert [r["name"] for r in back] == texts and back[0]["price"] is None
