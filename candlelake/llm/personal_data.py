@@ -111,15 +111,15 @@ def discover(found: DataFrame) -> DataFrame:
     support = seeds.groupBy("cue", "kind").count().where(F.col("count") >= LEAST_SEEDS).drop("count")
     total = edges.groupBy("cue").agg(F.count("*").alias("total"))
     graph = support.join(total, "cue").join(edges, "cue").checkpoint()
-    likely = None
-    for _ in range(ROUNDS):
-        scored = graph if likely is None else graph.join(likely, ["value", "kind"], "left")
+    scored = graph.withColumn("likelihood", F.lit(0.0))
+    for turn in range(ROUNDS):
+        if turn:
+            likely = graph.join(reliable, ["cue", "kind"]).groupBy("value", "kind")
+            scored = graph.join(likely.agg(F.max("reliability").alias("likelihood")), ["value", "kind"], "left")
         known = F.when(F.col("seed") == F.col("kind"), 1.0).when(F.col("seed").isNotNull(), 0.0)
-        weight = known.otherwise(F.lit(0.0) if likely is None else F.coalesce("likelihood", F.lit(0.0)))
-        cues = scored.groupBy("cue", "kind").agg((F.sum(weight) / F.first("total")).alias("reliability")).checkpoint()
+        weight = known.otherwise(F.coalesce("likelihood", F.lit(0.0)))
+        cues = scored.groupBy("cue", "kind").agg((F.sum(weight) / F.first("total")).alias("reliability"))
         reliable = cues.where(F.col("reliability") >= RELIABLE)
-        likely = graph.join(reliable, ["cue", "kind"]).groupBy("value", "kind").agg(F.max("reliability").alias("likelihood"))
-        likely = likely.checkpoint()
     unseen = mentions.where("kind IS NULL").drop("kind").join(reliable, "cue")
     return unseen.groupBy("key", "start", "end").agg(F.max_by("kind", "reliability").alias("kind"))
 
