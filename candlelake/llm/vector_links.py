@@ -1,22 +1,18 @@
-"""Near-duplicate vectors, found by searching a pruned neighbour graph.
-
-Equal vectors form one class first.  The classes of a label are dealt to overlapping
-shards, each vector to its nearest cluster centres.  Every shard links its vectors
-in a flat graph and prunes links that a detour covers (robust pruning); the lists
-that a vector received in several shards are united.  Each vector is then searched
-for from its shard's medoid and from its own place, and the search widens as long as
-it finds vectors within range.  Every shard compares a part of its searches with all its vectors and
-repeats them with a wider beam until enough neighbours are found.  Similarities are
-exact, in double precision.
-
-The cluster centres are fitted on a bounded sample (``SAMPLE`` vectors); all
-vectors are indexed and searched.
+"""Near-duplicate vectors: every pair of equal label whose similarity reaches a limit.
+
+Equal vectors form one class first.  The classes of a large label are dealt to cells,
+each to its nearest cluster centre, and cells to blocks of bounded size.  Two similar
+vectors lie in the same cell or both close to the border between their cells, so a
+vector only meets the blocks of cells whose border is near enough.  Every two blocks
+that meet are compared once and in full, so no pair is missed.  Similarities are exact,
+in double precision.
+
+The cluster centres are fitted on a bounded sample (``SAMPLE`` vectors).  They only
+save comparisons: any centres lead to the same result.
 """
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,16 +22,10 @@ from .components import connected_components
 from .text import map_rows, prepare
 
 SIMILARITY = 0.93
-SHARD = 1500
-OVERLAP = 3
-MAX_CENTRES = 16_384
+BLOCK = 8192
 SAMPLE = 20_000
-DEGREE = 24
-POOL = 64
-SLACK = 1.2
-BEAM = 24
-AUDITED = 40
-RECALL = 0.98
+# Vectors whose similarities are held at a time.
+SLICE = 512
 
 
 def unit(vectors) -> np.ndarray:
@@ -58,73 +48,29 @@ def centres(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return found
 
 
-def build_graph(vectors: np.ndarray) -> list[np.ndarray]:
-    """Pruned neighbour lists of unit vectors.
+def compare(left: np.ndarray, right: np.ndarray, copies: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Similar vectors between two blocks, or within one if ``right`` is empty.
 
-    Candidates are a vector's nearest ones and a few far ones, which keep the graph
-    connected.  A candidate is dropped when a chosen neighbour is closer to it than the
-    vector itself is, by the factor ``SLACK``.
+    Both results cover the vectors of ``left``, then of ``right``: the copies of all
+    similar vectors, and the position of the first vector that a chain of them leads to.
     """
-    count = len(vectors)
-    far = np.random.default_rng(count).integers(0, count, (count, 8))
-    lists = []
-    for start in range(0, count, 512):
-        near = vectors[start : start + 512] @ vectors.T
-        size = min(POOL, count - 1)
-        pools = np.argpartition(-near, size, axis=1)[:, : size + 1]
-        for row, pool in enumerate(pools):
-            own = start + row
-            pool = np.union1d(pool, far[own])
-            pool = pool[pool != own]
-            pool = pool[np.argsort(-near[row, pool], kind="stable")]
-            distance = 1 - near[row, pool]
-            between = 1 - vectors[pool] @ vectors[pool].T
-            alive, chosen = np.ones(len(pool), bool), []
-            while alive.any() and len(chosen) < DEGREE:
-                best = int(alive.argmax())
-                chosen.append(pool[best])
-                alive &= SLACK * between[best] > distance
-                alive[best] = False
-            lists.append(np.array(chosen, int))
-    return lists
-
-
-def search(vectors: np.ndarray, lists: list[np.ndarray], start: int, query: int, least: float, beam: int) -> np.ndarray:
-    """Vectors at least ``least`` similar to a member of the graph, found by walking from ``start`` and from it."""
-    wanted = vectors[query]
-    seen = np.zeros(len(vectors), bool)
-    seen[[start, query]] = True
-    waiting = sorted((-float(vectors[own] @ wanted), own) for own in {start, query})
-    best, found = sorted(-negative for negative, _ in waiting), []
-    while waiting:
-        negative, own = heappop(waiting)
-        # Vectors within range are always followed, others only while they are among the best.
-        if -negative < least and len(best) >= beam and -negative < best[0]:
-            break
-        if -negative >= least:
-            found.append(own)
-        fresh = lists[own][~seen[lists[own]]]
-        seen[fresh] = True
-        for near, to in zip((vectors[fresh] @ wanted).tolist(), fresh.tolist()):
-            if len(best) < beam or near > best[0] or near >= least:
-                heappush(waiting, (-near, to))
-                heappush(best, near)
-                if len(best) > beam:
-                    heappop(best)
-    return np.array([own for own in found if own != query], int)
-
-
-def search_shard(vectors: np.ndarray, lists: list[np.ndarray], least: float) -> list[np.ndarray]:
-    """Neighbours of every vector, with the recall of some searches audited against all vectors."""
-    medoid = int(np.argmax(vectors @ vectors.mean(axis=0)))
-    audited = np.linspace(0, len(vectors) - 1, min(AUDITED, len(vectors))).astype(int)
-    exact = ((vectors[audited] @ vectors.T) >= least).sum() - len(audited)
-    beam = BEAM
-    while True:
-        hits = sum(len(search(vectors, lists, medoid, query, least, beam)) for query in audited)
-        if hits >= RECALL * exact or beam >= len(vectors):
-            return [search(vectors, lists, medoid, query, least, beam) for query in range(len(vectors))]
-        beam *= 2
+    count = len(left)
+    offset, others = (count, right) if len(right) else (0, left)
+    links, first = np.zeros(len(copies), np.int64), np.arange(len(copies))
+    for start in range(0, count, SLICE):
+        near = left[start : start + SLICE] @ others.T >= least
+        rows = np.arange(len(near))
+        if not offset:
+            near[rows, start + rows] = False
+        links[start + rows] += near @ copies[offset : offset + len(others)]
+        if offset:
+            links[offset:] += copies[start + rows] @ near
+        for row in np.flatnonzero(near.any(axis=1)):
+            joined = np.append(first[offset : offset + len(others)][near[row]], first[start + row])
+            lowest = joined.min()
+            if (joined != lowest).any():
+                first[np.isin(first, joined)] = lowest
+    return links, first
 
 
 def _classes(vectors: DataFrame) -> DataFrame:
@@ -142,55 +88,71 @@ def _classes(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _sharded(classes: DataFrame) -> DataFrame:
-    """Every class with the shards that hold it."""
-    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    count = min(max(-(-largest * OVERLAP // SHARD), 1), MAX_CENTRES)
-    if count <= OVERLAP:
-        return classes.withColumn("shard", F.lit(0))
-    share = min(1.0, 2 * SAMPLE / classes.count())
+def _celled(classes: DataFrame, least: float) -> DataFrame:
+    """Every class with its ``cell`` and all ``cells`` that can hold a similar vector."""
+    sizes = classes.groupBy("label").count().where(F.col("count") > BLOCK)
+    large = {row["label"]: row["count"] for row in sizes.collect()}
+    if not large:
+        return classes.withColumn("cell", F.lit(0)).withColumn("cells", F.array(F.lit(0)))
+    share = min(1.0, SAMPLE / sum(large.values()))
     draw = F.pmod(F.xxhash64("class_id"), F.lit(1 << 30)) / F.lit(1 << 30)
-    sample = unit(classes.where(draw < share).select("embedding").limit(SAMPLE).toPandas()["embedding"])
-    found = centres(sample, min(count, len(sample)))
+    drawn = classes.join(F.broadcast(sizes), "label").where(draw < share).select("label", "embedding").toPandas()
+    found = {
+        label: centres(unit(own["embedding"]), min(-(-large[label] // BLOCK), len(own)))
+        for label, own in drawn.groupby("label")
+    }
+    reach = np.sqrt(1 - least**2) + 1e-9
 
     def work(columns: dict[str, list]) -> dict[str, list]:
-        nearest = np.argsort(-(unit(columns["embedding"]) @ found.T), axis=1)[:, :OVERLAP]
-        return columns | {"shards": nearest.tolist()}
+        cell, cells = [], []
+        for label, embedding in zip(columns["label"], columns["embedding"]):
+            if label not in found:
+                cell.append(0)
+                cells.append([0])
+                continue
+            near = found[label] @ unit([embedding])[0]
+            own = int(near.argmax())
+            # The distance to the border with another cell is at most that of a similar vector behind it.
+            apart = np.linalg.norm(found[label] - found[label][own], axis=1)
+            cell.append(own)
+            cells.append(np.flatnonzero(near[own] - near <= reach * apart + 1e-12).tolist())
+        return columns | {"cell": cell, "cells": cells}
 
     kinds = dict(classes.dtypes)
-    dealt = map_rows(
-        classes.select("label", "embedding", "class_id"),
-        f"label {kinds['label']}, embedding {kinds['embedding']}, class_id long, shards array<int>",
-        work,
-    )
-    return dealt.select("label", "embedding", "class_id", F.explode("shards").alias("shard"))
+    schema = ", ".join(f"{name} {kinds[name]}" for name in classes.columns)
+    return map_rows(classes, f"{schema}, cell int, cells array<int>", work)
 
 
 def find_links(classes: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Distinct pairs ``a`` > ``b`` of class ids whose vectors are similar enough."""
-    sharded = _sharded(classes).select("label", "shard", "class_id", "embedding").checkpoint()
+    """Similar vectors of every class that has any: ``others``, their number with copies, and ``first``.
 
-    def build(group: pd.DataFrame) -> pd.DataFrame:
-        ids = group["class_id"].to_numpy()
-        return pd.DataFrame({"class_id": ids, "near": [ids[own] for own in build_graph(unit(group["embedding"]))]})
-
-    built = sharded.groupBy("label", "shard").applyInPandas(build, "class_id long, near array<long>")
-    united = built.groupBy("class_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    A class has a row for each meeting of blocks.  ``first`` is a class that it is linked
+    with, directly or through others; these links connect whatever similar pairs connect.
+    """
+    celled = _celled(classes.select("label", "class_id", "copies", "embedding"), least).checkpoint()
+    blocks = celled.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    # A block's number holds its cell in the upper half.
+    number = F.shiftleft(F.col("cell").cast("long"), 32)
+    own = celled.join(blocks, ["label", "cell"]).withColumn(
+        "own", number + F.pmod(F.xxhash64("class_id"), F.col("blocks"))
+    )
+    met = own.drop("cell", "blocks").withColumn("cell", F.explode("cells")).join(blocks, ["label", "cell"])
+    met = met.withColumn("other", F.explode(F.sequence(number, number + F.col("blocks") - 1)))
+    met = met.select(
+        "label", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
+        "own", "class_id", "copies", "embedding",
+    )
 
     def look(group: pd.DataFrame) -> pd.DataFrame:
-        ids, vectors = group["class_id"].to_numpy(), unit(group["embedding"])
-        order = np.argsort(ids)
-        lists = []
-        for near in group["near"]:
-            at = np.minimum(np.searchsorted(ids, near, sorter=order), len(ids) - 1)
-            lists.append(order[at][ids[order[at]] == near])
-        found = search_shard(vectors, lists, least)
-        a = np.repeat(ids, list(map(len, found)))
-        b = ids[np.concatenate(found)] if len(a) else a
-        return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)}).drop_duplicates()
+        group = group.sort_values(["own", "class_id"])
+        vectors, ids = unit(group["embedding"]), group["class_id"].to_numpy()
+        in_a = int((group["own"] == group["a"]).sum())
+        if group["a"].iloc[0] != group["b"].iloc[0] and in_a in (0, len(group)):
+            return pd.DataFrame({"class_id": ids[:0], "others": ids[:0], "first": ids[:0]})
+        others, first = compare(vectors[:in_a], vectors[in_a:], group["copies"].to_numpy(), least)
+        return pd.DataFrame({"class_id": ids, "others": others, "first": ids[first]})[others > 0]
 
-    placed = sharded.join(united, "class_id")
-    return placed.groupBy("label", "shard").applyInPandas(look, "a long, b long").distinct()
+    return met.groupBy("label", "a", "b").applyInPandas(look, "class_id long, others long, first long")
 
 
 def near_duplicates(vectors: DataFrame) -> DataFrame:
@@ -203,11 +165,10 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
     prepare(vectors.sparkSession)
     vectors = vectors.select("vec_id", "embedding", "label")
     classes = _classes(vectors).checkpoint()
-    pairs = find_links(classes.select("label", "embedding", "class_id")).checkpoint()
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    copies = classes.select(F.col("class_id").alias("b"), "copies")
-    linked = both.join(copies, "b").groupBy(F.col("a").alias("class_id")).agg(F.sum("copies").alias("others"))
-    component = connected_components(pairs).withColumnRenamed("node", "class_id")
+    links = find_links(classes).checkpoint()
+    linked = links.groupBy("class_id").agg(F.sum("others").alias("others"))
+    component = connected_components(links.select(F.col("class_id").alias("a"), F.col("first").alias("b")))
+    component = component.withColumnRenamed("node", "class_id")
     found = classes.join(linked, "class_id", "left").join(component, "class_id", "left")
     found = found.select(
         "label",

@@ -145,6 +145,19 @@ def test_vector_links_find_nearly_all_pairs(spark):
         assert (found[vec_id].n_links, found[vec_id].component_id, found[vec_id].kept) == (0, vec_id, True)
 
 
+def test_vector_links_of_a_large_group_are_complete(spark):
+    draw = np.random.default_rng(8)
+    near = draw.normal(size=8) + 0.25 * draw.normal(size=(7000, 8))
+    vectors = np.concatenate([near, draw.normal(size=(5000, 8))])
+    frame = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {row.vec_id: row.n_links for row in vector_links.near_duplicates(frame).collect()}
+    exact = vector_links.unit(vectors)
+    assert len(vectors) > vector_links.BLOCK
+    for start in range(0, len(exact), 1000):
+        want = (exact[start : start + 1000] @ exact.T >= vector_links.SIMILARITY).sum(axis=1) - 1
+        assert [found[start + k] for k in range(len(want))] == want.tolist()
+
+
 def test_class_model_counts_exactly_and_beats_word_counts(spark):
     draw = random.Random(1)
     kinds = [[f"{kind}{k}" for k in range(15)] for kind in ("noun", "verb", "thing")]
