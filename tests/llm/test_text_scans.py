@@ -81,6 +81,34 @@ def test_a_longer_license_name_suppresses_the_shorter_one(spark):
     assert found[1].labels == "gpl,gpl-3.0" and found[2].labels == "cc-by,cc-by-nc"
 
 
+@pytest.fixture(scope="module")
+def notices(spark):
+    rows = [
+        ("SPDX-License-Identifier: MIT", "mit"),
+        ("SPDX-License-Identifier: (Apache-2.0 OR MIT)", "apache-2.0,mit"),
+        ("// SPDX-License-Identifier: GPL-3.0-or-later", "gpl-3.0"),
+        ("SPDX-License-Identifier: LGPL-2.1", "lgpl-2.1"),
+        ("SPDX-License-Identifier: MPL-2.0", "mpl-2.0"),
+        ("SPDX-License-Identifier: ISC", "isc"),
+        ("SPDX-License-Identifier: Zlib", "zlib"),
+        ("This tool is GPLv3.", "gpl-3.0"),
+        ("Code: Apache-2.0", "apache-2.0"),
+        ("Released under MIT.", "mit"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy", "mit"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software", "ofl-1.1"),
+        ("Redistribution and use in source and binary forms, with or without modification", "bsd"),
+        ("Neither the name of the owner may be used to endorse or promote products derived from it", "bsd-3-clause"),
+        ("Researchers at MIT compress with zlib under Apache.", ""),
+    ]
+    return rows, spark.createDataFrame([(k, text) for k, (text, _) in enumerate(rows)], "doc_id long, text string")
+
+
+def test_identifiers_short_names_and_license_texts_have_labels(notices):
+    rows, docs = notices
+    found = by_id(license_scan.scan(docs))
+    assert {text: found[k].labels for k, (text, _) in enumerate(rows)} == dict(rows)
+
+
 def test_quality_counts_equal_plain_counts(docs, texts):
     labels = docs.sparkSession.createDataFrame([], "doc_id long, quality int")
     found = by_id(quality_rules.judge(docs, labels, stratum="spans"))
