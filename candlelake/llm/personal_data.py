@@ -2,8 +2,9 @@
 
 Addresses, phone and card numbers are found by patterns with checks.  They are also
 seeds: the word before an identifier is its cue.  Cues and identifiers form a graph,
-scored in turns: a cue is as reliable as the identifiers that follow it, and an
-identifier as likely as its best cue.  Tokens that look like an identifier but match
+scored in turns: a cue is as reliable as identifiers follow it rather than other kinds
+or ordinary words, and an identifier as likely as its best cue.  Tokens of which nothing
+is known yet count neither for nor against a cue.  Tokens that look like an identifier but match
 no fixed pattern are reported when reliable cues announce them.  Everything runs as
 DataFrame functions; the graph is joined and aggregated by cue and by value.
 """
@@ -29,8 +30,10 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
-# Tokens that may be an identifier of an unknown form.
-CANDIDATE = r"(?<![^\s:=#(])[A-Za-z]{0,4}[-/]?[0-9][0-9A-Za-z/-]{4,30}[0-9](?![^\s.,;:)!?])"
+# What may be an identifier of an unknown form: groups of digits, or one token.
+_GROUPS = r"(?=(?:[^0-9]{0,3}[0-9]){7})\(?[0-9]{2,8}\)?(?:[ ./-]{1,2}[0-9]{2,8}){1,4}"
+_TOKEN = r"[A-Za-z]{0,4}[-/]?[0-9][0-9A-Za-z/-]{4,30}[0-9]"
+CANDIDATE = rf"(?<![^\s:=#(])(?:{_GROUPS}|{_TOKEN})(?![^\s.,;:)!?])"
 LEAST_SEEDS = 5
 RELIABLE = 0.8
 ROUNDS = 3
@@ -91,7 +94,8 @@ def _with_base(docs: DataFrame) -> DataFrame:
 
     def seen(span: Column, kind: Column) -> Column:
         return F.struct(
-            span["start"], span["end"], span["value"], kind.alias("kind"), _cue(span["before"]).alias("cue")
+            span["start"], span["end"], span["value"], kind.alias("kind"), _cue(span["before"]).alias("cue"),
+            span["before"].rlike(r"\s$").cast("int").alias("apart"),
         )
 
     mentions = F.concat(
@@ -101,24 +105,32 @@ def _with_base(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", _key(F.col("doc_id"), F.col("text")).alias("key"), "spans", mentions.alias("mentions"))
 
 
-def discover(found: DataFrame) -> DataFrame:
+def discover(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Identifiers without a known form that reliable cues announce (``key``, ``start``, ``kind``, ``end``)."""
-    mentions = found.select("key", F.explode("mentions").alias("m")).select("key", "m.*").where("cue <> ''")
-    mentions = mentions.distinct().checkpoint()
-    # One edge per cue and value; the seed's kind scores 1, everything else 0 at first.
-    edges = mentions.groupBy("cue", "value").agg(F.max("kind").alias("seed")).checkpoint()
+    mentions = found.select("key", F.explode("mentions").alias("m")).select("key", "m.*").where("cue <> ''").checkpoint()
+    # One edge per cue and value, with the seed's kind if it is one.
+    edges = mentions.groupBy("cue", "value").agg(
+        F.max("kind").alias("seed"), F.count("*").alias("times"), F.sum("apart").alias("apart")
+    ).checkpoint()
     seeds = edges.where("seed IS NOT NULL").select("cue", F.col("seed").alias("kind"))
     support = seeds.groupBy("cue", "kind").count().where(F.col("count") >= LEAST_SEEDS).drop("count")
-    total = edges.groupBy("cue").agg(F.count("*").alias("total"))
-    graph = support.join(total, "cue").join(edges, "cue").checkpoint()
+    words = docs.select(F.explode(F.split(F.lower(F.col("text").cast("string")), r"\s+")).alias("cue"))
+    announced = edges.groupBy("cue").agg(F.sum("apart").alias("announced"))
+    ordinary = words.groupBy("cue").count().join(announced, "cue").select(
+        "cue", F.greatest(F.col("count") - F.col("announced"), F.lit(0)).alias("ordinary")
+    )
+    graph = support.join(ordinary, "cue", "left").join(edges, "cue").checkpoint()
     scored = graph.withColumn("likelihood", F.lit(0.0))
     for turn in range(ROUNDS):
         if turn:
             likely = graph.join(reliable, ["cue", "kind"]).groupBy("value", "kind")
             scored = graph.join(likely.agg(F.max("reliability").alias("likelihood")), ["value", "kind"], "left")
-        known = F.when(F.col("seed") == F.col("kind"), 1.0).when(F.col("seed").isNotNull(), 0.0)
-        weight = known.otherwise(F.coalesce("likelihood", F.lit(0.0)))
-        cues = scored.groupBy("cue", "kind").agg((F.sum(weight) / F.first("total")).alias("reliability"))
+        unknown = F.coalesce("likelihood", F.lit(0.0))
+        weight = F.when(F.col("seed") == F.col("kind"), 1.0).when(F.col("seed").isNotNull(), 0.0).otherwise(unknown)
+        told = F.when(F.col("seed").isNotNull(), 1.0).otherwise(unknown)
+        against = F.coalesce(F.first("ordinary"), F.lit(0))
+        reliability = F.sum(weight * F.col("times")) / (F.sum(told * F.col("times")) + against)
+        cues = scored.groupBy("cue", "kind").agg(reliability.alias("reliability"))
         reliable = cues.where(F.col("reliability") >= RELIABLE)
     unseen = mentions.where("kind IS NULL").drop("kind").join(reliable, "cue")
     return unseen.groupBy("key", "start", "end").agg(F.max_by("kind", "reliability").alias("kind"))
@@ -141,7 +153,7 @@ def find(docs: DataFrame) -> DataFrame:
     prepare(docs.sparkSession)
     found = _with_base(docs).checkpoint()
     number = F.col("kind") + len(KINDS)
-    extra = discover(found).groupBy("key").agg(
+    extra = discover(found, docs).groupBy("key").agg(
         F.collect_list(F.struct("start", number.alias("kind"), "end")).alias("extra")
     )
     names = F.array(*[F.lit(kind) for kind in KINDS], *[F.lit(f"{kind}_cued") for kind in KINDS])
@@ -164,7 +176,7 @@ def mask(docs: DataFrame) -> DataFrame:
     Null texts stay null; all other columns and all rows stay as they are.
     """
     prepare(docs.sparkSession)
-    extra = discover(_with_base(docs).select("key", "mentions").checkpoint())
+    extra = discover(_with_base(docs).select("key", "mentions").checkpoint(), docs)
     extra = extra.groupBy("key").agg(F.collect_list(F.struct("start", "kind", "end")).alias("extra")).checkpoint()
     if extra.count() <= BROADCAST_ROWS:
         extra = F.broadcast(extra)

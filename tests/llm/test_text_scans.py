@@ -54,6 +54,17 @@ def test_reliable_cues_discover_identifiers_without_a_known_form(spark):
     assert masked[100].text == "model AB-7712-9999"
 
 
+def test_many_unknown_numbers_do_not_make_a_cue_unreliable(spark):
+    # Invented numbers; "said" announces some as well, but mostly ordinary words.
+    forms = ["(555) 010-{:04d}", "555 010 {:04d}", "555.010.{:04d}", "555-010-{:04d}"]
+    unknown = [forms[k % 4].format(k) for k in range(12)]
+    rows = [f"please call +1555010{k:04d} today" for k in range(12)] + [f"please call {number} today" for number in unknown]
+    rows += [f"she said +1555011{k:04d} today" for k in range(6)] + ["she said hello"] * 20 + ["she said 555-012-0000"]
+    masked = by_id(personal_data.mask(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    assert {masked[k].text for k in range(24)} == {"please call [phone] today"}
+    assert masked[len(rows) - 1].text == rows[-1]
+
+
 def test_masking_keeps_rows_columns_and_clean_texts(docs, texts):
     masked = personal_data.mask(docs)
     assert masked.columns == docs.columns
