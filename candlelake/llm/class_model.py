@@ -1,14 +1,15 @@
 """Score texts with a class-based bigram model.
 
-Frequent words are put into classes by exchange clustering: each word in turn moves
-to the class that makes the training text's class bigrams most likely.  A text's
-probability is the product of its class transitions and of each word given its
-class, both smoothed.  Words too rare for a class of their own kind share one class,
-which also has room for unseen words.
-
-Counts cover all training text.  The most frequent words (at most ``LEXICON``) and
-their classes travel with the tasks; the occurrences of all other words are joined
-with the table of word counts, where no single word is frequent any more.
+The most frequent words are put into classes by exchange clustering: each word in turn
+moves to the class that makes the training text's class bigrams most likely.  All other
+words with at least ``LEAST_COUNT`` occurrences then join the class that fits the classes
+beside them best, all at once and in several sweeps.  A text's probability is the product
+of its class transitions and of each word given its class, both smoothed.  Rarer words
+share one class, which also has room for unseen words.
+
+Counts cover all training text.  The classed words travel with the tasks, so their memory
+grows with the vocabulary; the occurrences of all other words are joined with the table of
+word counts.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 
 from .text import lower_words, map_rows, prepare, word_hashes
 
-LEXICON = 1 << 18
-CLUSTERED = 1000
+LEAST_COUNT = 5
+# So many words start the classes; all others join them.
+FIRST_WORDS = 1000
+JOINING_SWEEPS = 2
 CLASSES = 48
 SWEEPS = 6
 # A line break is never part of a word, so it can stand for the end of a text.
@@ -45,18 +48,10 @@ def count_words(texts: DataFrame) -> DataFrame:
     return counted.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """The words at or above a count that at most ``LEXICON`` words reach, and that count."""
-    step = F.floor(4 * F.log2("count")).cast("int")
-    sizes = {row["step"]: row["words"] for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).collect()}
-    total, least = 0, max(sizes, default=0) + 1
-    for own in sorted(sizes, reverse=True):
-        total += sizes[own]
-        if total > LEXICON:
-            break
-        least = own
-    rows = counts.where(step >= least).orderBy("token").toPandas()
-    return rows["token"].to_numpy(np.int64), rows["count"].to_numpy(np.int64), least
+def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The words with at least ``LEAST_COUNT`` occurrences, and their counts."""
+    rows = counts.where(F.col("count") >= LEAST_COUNT).orderBy("token").toPandas()
+    return rows["token"].to_numpy(np.int64), rows["count"].to_numpy(np.int64)
 
 
 def _h(counts: np.ndarray) -> np.ndarray:
@@ -105,7 +100,7 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndarra
 
 @dataclass
 class ClassModel:
-    """The part of the model that every task holds; its size does not depend on the corpus."""
+    """The part of the model that every task holds."""
 
     words: np.ndarray  # sorted hashes of the frequent words
     counts: np.ndarray
@@ -125,15 +120,22 @@ class ClassModel:
         return at, self.words[at] == found
 
 
+def _rows(found: np.ndarray, words: np.ndarray, place: np.ndarray, rest: int) -> np.ndarray:
+    """The place of each token, ``rest`` for those that are not among ``words``."""
+    if not len(words):
+        return np.full(len(found), rest)
+    at = np.minimum(np.searchsorted(words, found), len(words) - 1)
+    return np.where(words[at] == found, place[at], rest)
+
+
 def _bigrams(texts: DataFrame, words: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
-    """Counts of adjacent tokens by their row in the clustered table."""
+    """Counts of adjacent tokens by their place; the last two stand for rare words and the end."""
 
     def work(columns: dict[str, list]) -> dict[str, list]:
         cells = []
         for text in columns["text"]:
-            found = tokens(text)
-            at = np.minimum(np.searchsorted(words, found), len(words) - 1)
-            rows = np.where(words[at] == found, place[at], size - 2)
+            rows = _rows(tokens(text), words, place, size - 2)
+            rows[-1] = size - 1
             cells.append(np.concatenate([[size - 1], rows[:-1]]) * size + rows)
         pair, counts = np.unique(np.concatenate(cells), return_counts=True)
         return {"pair": pair, "count": counts}
@@ -145,31 +147,69 @@ def _bigrams(texts: DataFrame, words: np.ndarray, place: np.ndarray, size: int)
     return table.reshape(size, size)
 
 
-def fit(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, int]:
-    """Fit the model on ``texts`` with their word counts; also returns the frequent words' least step."""
-    words, own, least = _frequent(counts)
+def _join_classes(texts: DataFrame, words: np.ndarray, owner: np.ndarray, joining: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``owner`` with every joining word in the class that fits its neighbours' classes best."""
+    size = CLASSES + 2
+    numbers = np.where(joining, np.arange(len(words)), -1)
+    smooth = table + 0.5
+    total = np.log(smooth.sum(axis=1))
+    # What a neighbour of each class before or behind a word adds to each class of the word.
+    fit_of = np.concatenate([np.log(smooth), np.log(smooth).T - total - total])[:, :CLASSES]
+
+    def neighbours(columns: dict[str, list]) -> dict[str, list]:
+        cells = []
+        for text in columns["text"]:
+            found = tokens(text)
+            classes, number = _rows(found, words, owner, CLASSES), _rows(found, words, numbers, -1)
+            classes[-1] = CLASSES + 1
+            before = np.concatenate([[CLASSES + 1], classes[:-1]])
+            at = np.flatnonzero(number[:-1] >= 0)
+            cells += [number[at] * 2 * size + before[at], number[at] * 2 * size + size + classes[at + 1]]
+        cell, counts = np.unique(np.concatenate(cells), return_counts=True)
+        return {"word": cell // (2 * size), "side": cell % (2 * size), "count": counts}
+
+    def best(columns: dict[str, list]) -> dict[str, list]:
+        chosen = [
+            int((np.array(counts) @ fit_of[sides]).argmax()) for sides, counts in zip(columns["sides"], columns["counts"])
+        ]
+        return {"word": columns["word"], "class": chosen}
+
+    counted = map_rows(texts.select("text"), "word long, side int, count long", neighbours)
+    counted = counted.groupBy("word", "side").agg(F.sum("count").alias("count"))
+    gathered = counted.groupBy("word").agg(F.collect_list(F.struct("side", "count")).alias("near"))
+    gathered = gathered.select("word", F.col("near.side").alias("sides"), F.col("near.count").alias("counts"))
+    found = map_rows(gathered, "word long, class int", best).toPandas()
+    joined = owner.copy()
+    joined[found["word"].to_numpy(int)] = found["class"]
+    return joined
+
+
+def fit(texts: DataFrame, counts: DataFrame) -> ClassModel:
+    """Fit the model on ``texts`` with their word counts."""
+    words, own = _frequent(counts)
     sums = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total, distinct = int(sums[0]), int(sums[1])
     end = tokens(None)[0]
-    by_count = [k for k in np.argsort(-own, kind="stable") if words[k] != end][:CLUSTERED]
+    by_count = [k for k in np.argsort(-own, kind="stable") if words[k] != end][:FIRST_WORDS]
     size = len(by_count) + 2
     place = np.full(len(words), size - 2)
     place[by_count] = np.arange(len(by_count))
     place[words == end] = size - 1
     pairs = _bigrams(texts, words, place, size) if total else np.zeros((size, size))
-    owner = exchange(pairs, CLASSES)
-    member = np.eye(CLASSES + 2)[owner]
-    table = member.T @ pairs @ member + 0.5
-    class_total = pairs.sum(axis=0) @ member
-    class_words = member.sum(axis=0)
-    rest_size = class_total[CLASSES] + max(distinct - len(by_count) - 1, 0) + 1
-    word_class = owner[place]
-    weight = np.where(word_class == CLASSES, rest_size, class_total[word_class] + class_words[word_class])
-    model = ClassModel(
-        words, own, word_class, np.log10(table / table.sum(axis=1, keepdims=True)),
-        np.log10((own + 1) / weight), total, distinct, CLASSES, float(rest_size),
+    first = exchange(pairs, CLASSES)
+    member = np.eye(CLASSES + 2)[first]
+    table, owner = member.T @ pairs @ member, first[place]
+    joining = place == size - 2
+    for _ in range(JOINING_SWEEPS if joining.any() else 0):
+        owner = _join_classes(texts, words, owner, joining, table)
+        table = _bigrams(texts, words, owner, CLASSES + 2)
+    class_total, class_words = table.sum(axis=0), np.bincount(owner, minlength=CLASSES + 2)
+    rest_size = class_total[CLASSES] + max(distinct - len(words), 0) + 1
+    smooth = table + 0.5
+    return ClassModel(
+        words, own, owner, np.log10(smooth / smooth.sum(axis=1, keepdims=True)),
+        np.log10((own + 1) / (class_total[owner] + class_words[owner])), total, distinct, CLASSES, float(rest_size),
     )
-    return model, least
 
 
 def score(docs: DataFrame, held_out: F.Column) -> DataFrame:
@@ -187,7 +227,7 @@ def score(docs: DataFrame, held_out: F.Column) -> DataFrame:
     )
     training = rows.where("NOT held_out").select("text")
     counts = count_words(training).checkpoint()
-    model, least = fit(training, counts)
+    model = fit(training, counts)
     base_size = np.log10(model.total + model.distinct + 1)
     rest_size = np.log10(model.rest_size)
     end_class = CLASSES + 1
@@ -216,7 +256,7 @@ def score(docs: DataFrame, held_out: F.Column) -> DataFrame:
         work,
     ).checkpoint()
     # An unseen word adds log10(0 + 1) = 0, so only words with a count need a partner.
-    rarer = counts.where(F.floor(4 * F.log2("count")).cast("int") < least)
+    rarer = counts.where(F.col("count") < LEAST_COUNT)
     more = (
         scored.select("row", F.explode("rare").alias("token"))
         .join(rarer, "token")

@@ -176,6 +176,24 @@ def test_class_model_counts_exactly_and_beats_word_counts(spark):
     assert sum(row.score for row in tested) > 0.8 * sum(row.base_score for row in tested)
 
 
+def test_every_repeated_word_has_a_class(spark):
+    draw = random.Random(2)
+    kinds = [[f"{kind}{k}" for k in range(700)] for kind in ("noun", "verb", "thing")]
+    texts = [" ".join(draw.choice(kinds[k % 3]) for k in range(60)) for _ in range(600)]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    model = class_model.fit(docs, class_model.count_words(docs))
+    counts = Counter(token for text in texts for token in text.split())
+    repeated = [token for token, count in counts.items() if count >= class_model.LEAST_COUNT]
+    at, known = model.place(class_model.tokens(" ".join(repeated))[:-1])
+    assert len(repeated) > 2000 and known.all() and (model.owner[at] < class_model.CLASSES).all()
+    # Words of one kind stand in the same places, so no class mixes kinds much.
+    mixed = Counter((int(own), token[:4]) for own, token in zip(model.owner[at], repeated))
+    largest = Counter()
+    for (own, _), count in mixed.items():
+        largest[own] = max(largest[own], count)
+    assert sum(largest.values()) > 0.9 * len(repeated)
+
+
 def test_languages_of_held_out_texts(spark):
     table = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
     docs = spark.read.parquet(table).select("doc_id", "text", "lang")
