@@ -6,9 +6,9 @@ language, found by spherical k-means.  Several centroids let one language hold
 unlike kinds of text.  A text farther from its nearest centroid than nearly all
 texts that the centroid was learned from is rejected.
 
-The classifier is fitted on a bounded sample of labelled rows (at most
-``SAMPLE_PER_LANGUAGE`` of a language and ``SAMPLE_ROWS`` in all, for the
-``MAX_LANGUAGES`` largest languages); every text is classified whole.
+The classifier learns every language that has labelled rows, from a bounded sample of
+each: at most ``SAMPLE_PER_LANGUAGE`` rows, and fewer where many languages share
+``SAMPLE_ROWS``, but never under ``LEAST_SAMPLE``.  Every text is classified whole.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ CELLS = 4096
 CENTROIDS_PER_LANGUAGE = 4
 SAMPLE_PER_LANGUAGE = 500
 SAMPLE_ROWS = 4000
-MAX_LANGUAGES = 200
+LEAST_SAMPLE = 20
 UNKNOWN = "und"
 # A text is rejected below this share of the similarity that all but one in a
 # hundred sample texts reach.
@@ -118,10 +118,10 @@ def training_sample(labelled: DataFrame) -> list[tuple[np.ndarray, str]]:
     receives fixed-size counts, never texts.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    sizes = labelled.groupBy("lang").count().collect()
     if not sizes:
         return []
-    quota = min(SAMPLE_PER_LANGUAGE, SAMPLE_ROWS // len(sizes))
+    quota = min(SAMPLE_PER_LANGUAGE, max(SAMPLE_ROWS // len(sizes), LEAST_SAMPLE))
     share = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], 2.0 * quota / row["count"])])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")

@@ -204,6 +204,13 @@ def test_languages_of_held_out_texts(spark):
     assert {row.lang_pred for row in language_id.identify(odd, docs.limit(0)).collect()} == {"und"}
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Made-up languages, each with letters of its own.
+    rows = [(k, " ".join([chr(0x4E00 + 3 * k) + chr(0x4E01 + 3 * k)] * 5), f"l{k:03d}") for k in range(230)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {row.doc_id: row.lang_pred for row in language_id.identify(docs, docs).collect()} == {k: lang for k, _, lang in rows}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     definition = (FOLDER / packing.TOKENIZER_FILE).read_text(encoding="utf-8")
