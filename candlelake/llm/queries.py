@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import fresh_location
 from ..sources.tables import read_table
 from . import (
     class_model,
@@ -21,9 +22,11 @@ from . import (
     personal_data,
     pieces,
     quality_rules,
+    ranked_search,
     secret_scan,
     shingle_join,
     vector_links,
+    web_archive,
 )
 from .text import fold
 
@@ -86,3 +89,15 @@ def link_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document; a seventh of the documents is held out from learning."""
     return class_model.score(read_table(spark, tables_dir, "documents"), fold("doc_id", 7) == 2)
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = read_table(spark, tables_dir, "benchmark")
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), items)
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page as its record in a WARC archive says, after writing and reading the archives."""
+    pages = read_table(spark, tables_dir, "pages")
+    return web_archive.archive_and_read(pages, fresh_location(spark, "web-archive"))
