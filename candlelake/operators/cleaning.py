@@ -38,9 +38,10 @@ def by_day(landed: DataFrame) -> DataFrame:
     return landed.repartition(*KEY_COLUMNS)
 
 
-def per_time(landed: DataFrame) -> DataFrame:
+def per_time(landed: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per (file, open_time) with its copies and the first row's close.
 
+    ``carried`` names further columns to take from that first row.
     Rows without a time form one group per file (kept for counting only).
     The day keys lead the grouping so that its sort order also serves the
     per-day window after it.
@@ -49,7 +50,7 @@ def per_time(landed: DataFrame) -> DataFrame:
     return by_day(landed).groupBy(*KEY_COLUMNS, "source", "open_time").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_if("fractional").alias("fractional_rows"),
-        F.min_by("close", order).alias("close"),
+        *(F.min_by(column, order).alias(column) for column in ("close", *carried)),
     )
 
 
@@ -93,16 +94,16 @@ def day_summary_from_verdicts(rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_candles(landed: DataFrame) -> DataFrame:
-    """Cleaned candles of valid days: symbol, interval, date, open_time, close.
+def clean_candles(landed: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned candles of valid days: symbol, interval, date, open_time, close, and ``carried`` columns.
 
     ``close`` may be null, zero or negative but is never NaN.  The key is
     (symbol, interval, open_time): valid files only hold their own day.
     """
     return (
-        with_day_verdict(per_time(landed))
+        with_day_verdict(per_time(landed, carried))
         .where(F.col("valid") & F.col("open_time").isNotNull())
-        .select(*KEY_COLUMNS, "open_time", "close")
+        .select(*KEY_COLUMNS, "open_time", "close", *carried)
     )
 
 

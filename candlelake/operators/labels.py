@@ -35,12 +35,12 @@ def check_horizon(max_horizon: int) -> int:
     return max_horizon
 
 
-def day_buckets(clean: DataFrame, max_horizon: int) -> DataFrame:
+def day_buckets(clean: DataFrame, max_horizon: int, carried: tuple[str, ...] = ()) -> DataFrame:
     """Group cleaned candles per (symbol, interval, day) with their look-ahead.
 
     Returns symbol, interval, date, ``grid`` (close per minute slot from the
     day's midnight, 1,440 + H slots, null where no candle) and ``rows`` (the
-    day's own candles: open_time, slot, close).
+    day's own candles: open_time, slot, close and the ``carried`` columns).
     """
     horizon = check_horizon(max_horizon)
     slots = MINUTES_PER_DAY + horizon
@@ -56,6 +56,7 @@ def day_buckets(clean: DataFrame, max_horizon: int) -> DataFrame:
         "interval",
         "open_time",
         "close",
+        *carried,
         F.explode(F.when(slot < horizon, F.array(own, ahead)).otherwise(F.array(own))).alias("b"),
     )
     grouped = placed.groupBy("symbol", "interval", F.col("b.bucket").alias("date")).agg(
@@ -65,7 +66,7 @@ def day_buckets(clean: DataFrame, max_horizon: int) -> DataFrame:
         F.collect_list(
             F.when(
                 F.col("b.own"),
-                F.struct(F.col("open_time"), F.col("b.slot").alias("slot"), F.col("close")),
+                F.struct(F.col("open_time"), F.col("b.slot").alias("slot"), F.col("close"), *carried),
             )
         ).alias("rows"),
     )

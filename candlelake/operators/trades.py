@@ -93,6 +93,7 @@ def archive_facts(unpacked: DataFrame) -> DataFrame:
     off_day_rows, dates_seen.  One aggregation keyed by path: the rows of an
     archive all come from the task that opened it, so the map-side partial
     aggregate already reduces each archive to one row before the shuffle.
+    Lines of an archive without exactly one readable member say nothing.
     """
     is_line = F.col("line_no").isNotNull()
     f = F.split(F.col("line"), ",", -1)
@@ -140,10 +141,14 @@ def validate(unpacked: DataFrame) -> DataFrame:
     )
 
 
-def normalized_trades(unpacked: DataFrame, validation: DataFrame) -> DataFrame:
-    """Trades of archives that pass every check: four typed fields, repeats kept, no sort."""
-    passing = validation.where(F.col("status") == "ok").select("path")
-    parsed = parse_lines(archive_lines(unpacked)).join(passing, "path", "left_semi")
+def normalized_trades(unpacked: DataFrame, validation: DataFrame | None = None) -> DataFrame:
+    """Trades of archives that pass every check: four typed fields, repeats kept, no sort.
+
+    Without ``validation`` all unpacked archives are known to pass.
+    """
+    parsed = parse_lines(archive_lines(unpacked))
+    if validation is not None:
+        parsed = parsed.join(validation.where(F.col("status") == "ok").select("path"), "path", "left_semi")
     return parsed.select(
         "path",
         "symbol",

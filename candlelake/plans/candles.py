@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import MS_PER_MINUTE, following_day, iso_day, utc_date, utc_instant
 from ..functions.numeric import lenient_double, lenient_epoch_ms
 from ..functions import keys
-from ..operators import cleaning, labels, lake
+from ..operators import cleaning, horizon_stats, labels, lake
 from ..session import ensure_checkpoint_dir
 from ..sources import tables
 from ..sources.candles import (
@@ -25,6 +25,7 @@ from ..sources.candles import (
     landed_candles,
     missing_columns,
     read_candle_files,
+    text_rows,
     typed_rows,
     with_file_position,
 )
@@ -239,3 +240,27 @@ def forward_context(spark: SparkSession, tables_dir: str, rows_needed: int = lab
     invalid = summary.where(~F.col("valid")).select(*KEY_COLUMNS)
     usable = listed.join(invalid, list(KEY_COLUMNS), "left_anti")
     return labels.forward_context(cleaning.clean_from_verdicts(prepared), usable, rows_needed)
+
+
+def label_horizon_profile(spark: SparkSession, tables_dir: str, max_horizon: int = labels.DEFAULT_HORIZON) -> DataFrame:
+    """Per series and horizon: how many labels are real returns, how many stand in for a missing price, and their spread."""
+    return horizon_stats.horizon_profile(cleaning.clean_candles(landed(spark, tables_dir)), max_horizon)
+
+
+def flow_return_correlation(
+    spark: SparkSession, tables_dir: str, max_horizon: int = labels.DEFAULT_HORIZON
+) -> DataFrame:
+    """Per series and horizon: correlation of a candle's taker-buy share of volume with the return after it.
+
+    Only candles that landed typed have volumes; the others serve as later prices.
+    """
+    bought, volume = F.col("taker_buy_base").cast("double"), F.col("volume").cast("double")
+    infinity = F.lit(float("inf"))
+    usable = (F.abs(bought) < infinity) & (volume > 0) & (volume < infinity)
+    typed = typed_rows(
+        _typed(spark, tables_dir), F.when(usable, bought / volume).alias("share"), F.lit(True).alias("has_driver")
+    )
+    text = text_rows(_text(spark, tables_dir))
+    rows = typed.unionByName(text.select("*", F.lit(None).cast("double").alias("share"), F.lit(False).alias("has_driver")))
+    clean = cleaning.clean_candles(rows, ("share", "has_driver"))
+    return horizon_stats.horizon_correlation(clean, "share", max_horizon)

@@ -6,6 +6,8 @@ Tables used: ``trade_archives`` (landed ZIP archives with their bytes),
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import keys
+from ..functions.calendar import parse_iso_day
 from ..operators import backfill, lake, trades
 from ..session import ensure_checkpoint_dir, fresh_location
 from ..sources import tables
 from ..sources.archives import unpack_archives
-from ..sources.lake_files import list_parquet_objects, read_partitioned, write_partitions
+from ..sources.commits import GROUP_ROWS, CommitLog, date_groups
+from ..sources.lake_files import (
+    list_parquet_objects,
+    read_partitioned,
+    write_empty_partitions,
+    write_partitions,
+)
 
 TRADE_SCHEMA = T.StructType(
     [
@@ -29,6 +38,8 @@ TRADE_SCHEMA = T.StructType(
         T.StructField("date", T.DateType()),
     ]
 )
+TRADE_DAY = ("symbol", "date")
+STORED_TRADE = T.StructType(TRADE_SCHEMA.fields[:4])
 TRADE_COLUMNS = ("symbol", "date", "transact_time", "price", "quantity", "is_buyer_maker")
 
 
@@ -36,13 +47,9 @@ def archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, tables.TRADE_ARCHIVES)
 
 
-def unpacked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unpack_archives(archives(spark, tables_dir))
-
-
 def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the single CSV member of each landed archive."""
-    return trades.archive_lines(unpacked(spark, tables_dir))
+    return trades.archive_lines(unpack_archives(archives(spark, tables_dir)))
 
 
 def trade_csv_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,23 +59,32 @@ def trade_csv_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partition_day_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per single-CSV archive: trades off the archive's UTC day and every day seen."""
-    return trades.day_checks(unpacked(spark, tables_dir))
+    return trades.day_checks(unpack_archives(archives(spark, tables_dir), verify_first=False))
 
 
 def trade_archive_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed archive validated whole: loadable or not, and why."""
-    return trades.validate(unpacked(spark, tables_dir))
+    return validated(archives(spark, tables_dir))
+
+
+def validated(landed: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The verdict on each landed archive, reduced to a row in the task that opens it."""
+    return trades.validate(unpack_archives(landed, verify_first=False, only=only))
+
+
+def sound_trades(landed: DataFrame, sound: DataFrame) -> DataFrame:
+    """Typed trades of the archives whose ``path`` is in ``sound``, straight from the archives."""
+    return trades.normalized_trades(unpack_archives(landed, verify_first=False, only=sound))
 
 
 def normalize_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed trades of the archives that pass every check; repeats kept, no sort.
 
-    The unpacked lines feed both the validation and the trades, so they are
-    checkpointed once instead of unzipping every archive twice.
+    Archives are opened once to judge them and, where they pass, once more to load
+    them, so no line is stored or moved before its archive is known to be sound.
     """
-    ensure_checkpoint_dir(spark)
-    u = unpacked(spark, tables_dir).checkpoint()
-    return trades.normalized_trades(u, trades.validate(u))
+    landed = archives(spark, tables_dir)
+    return sound_trades(landed, validated(landed).where(F.col("status") == "ok"))
 
 
 def partitioned_parquet_sink(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -92,7 +108,7 @@ def backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dry run: each requested symbol-day, its key and whether it already exists."""
     return backfill.plan(
         tables.read_table(spark, tables_dir, tables.BACKFILL_REQUESTS),
-        tables.read_table(spark, tables_dir, tables.OBJECT_LISTING),
+        backfill.existing_trade_days(tables.read_table(spark, tables_dir, tables.OBJECT_LISTING)),
     )
 
 
@@ -103,24 +119,55 @@ class LoadResult:
     written_rows: DataFrame
 
 
-def load_days(spark: SparkSession, decided: DataFrame, landed: DataFrame, target_root: str) -> LoadResult:
+def written_days(spark: SparkSession, target_root: str) -> DataFrame:
+    """(symbol, day_text) of the complete trade days under ``target_root``, from a fresh listing."""
+    unfinished = CommitLog(spark, target_root, TRADE_DAY).unfinished()
+    listed = backfill.written_trade_days(list_parquet_objects(spark, target_root))
+    broken = unfinished.select("symbol", F.date_format("date", "yyyy-MM-dd").alias("day_text"))
+    return listed.join(broken, ["symbol", "day_text"], "left_anti")
+
+
+def load_days(
+    spark: SparkSession,
+    decided: DataFrame,
+    landed: DataFrame,
+    target_root: str,
+    group_rows: int = GROUP_ROWS,
+    on_commit: Callable[[dt.date, dt.date], None] | None = None,
+) -> LoadResult:
     """Open, validate and load the archives of the days marked 'load'.
 
-    Each archive is validated whole before anything is written; only passing
-    archives are written, partitioned by symbol and date (zstd), replacing
-    exactly those days.  The decision table and the unpacked lines are
-    checkpointed so that the write and the report see one consistent state.
+    Every archive is validated whole before anything is written; only passing
+    archives are written, by symbol and date (zstd), replacing exactly those days.
+    Days go in groups of about ``group_rows`` trades, so a stopped run keeps the
+    groups it finished; ``on_commit`` hears the first and last date of each.
     """
     ensure_checkpoint_dir(spark)
     decided = decided.checkpoint()
-    to_load = decided.where(F.col("action") == "load").select("path")
-    u = unpack_archives(landed.join(to_load, "path", "left_semi")).checkpoint()
-    validation = trades.validate(u).checkpoint()
-    loaded = trades.normalized_trades(u, validation)
-    written_rows = loaded.groupBy("path").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    if not validation.where(F.col("status") == "ok").isEmpty():
-        write_partitions(loaded.select(*TRADE_COLUMNS), target_root, ["symbol", "date"])
-    return LoadResult(decided, validation, written_rows)
+    validation = validated(landed, decided.where(F.col("action") == "load")).checkpoint()
+    # Every line of a sound archive is a trade.
+    sound = validation.where(F.col("status") == "ok").select(
+        "path", "symbol", parse_iso_day(F.col("day")).alias("date"), F.col("lines").alias("rows")
+    )
+    log = CommitLog(spark, target_root, TRADE_DAY)
+    for first, last in date_groups(sound, group_rows):
+        days = sound.where(F.col("date").between(F.lit(first), F.lit(last)))
+        log.begin(days)
+        write_partitions(sound_trades(landed, days).select(*TRADE_COLUMNS), target_root, list(TRADE_DAY))
+        write_empty_partitions(days.where("rows = 0").select(*TRADE_DAY), target_root, STORED_TRADE)
+        log.finish(days)
+        if on_commit is not None:
+            on_commit(first, last)
+    return LoadResult(decided, validation, sound.select("path", "rows"))
+
+
+def _run(
+    spark: SparkSession, days: DataFrame, landed: DataFrame, listing: DataFrame, target_root: str, **options
+) -> DataFrame:
+    """Load planned days and report each, with existence checked afresh after the write."""
+    result = load_days(spark, backfill.decide(days, backfill.archive_counts(landed)), landed, target_root, **options)
+    after = written_days(spark, target_root).unionByName(backfill.existing_trade_days(listing))
+    return backfill.manifest(result.decided, result.validation, result.written_rows, after)
 
 
 def run_backfill(
@@ -129,20 +176,69 @@ def run_backfill(
     landed: DataFrame,
     listing: DataFrame,
     target_root: str,
+    **options,
 ) -> DataFrame:
     """Backfill requested trade days into ``target_root``; returns the manifest.
 
     Plan (with existence) before any write -> per-day decision -> whole-archive
-    validation -> partitioned write -> existence re-checked from a fresh
-    listing of ``target_root`` combined with the given listing.
+    validation -> partitioned write -> existence re-checked from a fresh listing.
+    A day exists when the given listing or ``target_root`` itself has it.
+    ``options`` go to ``load_days``.
     """
-    planned = backfill.plan(requests, listing)
-    decided = backfill.decide(planned, backfill.archive_counts(landed))
-    result = load_days(spark, decided, landed, target_root)
-    after = backfill.written_trade_days(list_parquet_objects(spark, target_root)).unionByName(
-        backfill.existing_trade_days(listing)
-    )
-    return backfill.manifest(result.decided, result.validation, result.written_rows, after)
+    existing = backfill.existing_trade_days(listing).unionByName(written_days(spark, target_root))
+    return _run(spark, backfill.plan(requests, existing), landed, listing, target_root, **options)
+
+
+def run_backfill_days(
+    spark: SparkSession,
+    days: DataFrame | Iterable[tuple[str, str]],
+    landed: DataFrame,
+    listing: DataFrame,
+    target_root: str,
+    force_overwrite: bool = False,
+) -> DataFrame:
+    """Backfill named symbol-days (``symbol``, ``day``) without a request table; returns the manifest.
+
+    Symbols and days are taken exactly as given.  A day that the listing or
+    ``target_root`` has, even one without trades, is loaded again only with
+    ``force_overwrite``, and then replaced whole.
+    """
+    if not isinstance(days, DataFrame):
+        days = spark.createDataFrame(list(days), "symbol string, day string")
+    named = days.select(
+        "symbol",
+        F.col("day").alias("day_text"),
+        parse_iso_day(F.col("day")).alias("date"),
+        F.lit(force_overwrite).alias("force"),
+    ).distinct()
+    existing = backfill.existing_trade_days(listing).unionByName(written_days(spark, target_root))
+    report = _run(spark, backfill.plan_days(named, existing), landed, listing, target_root)
+    return report.select(
+        "symbol",
+        F.col("day_text").alias("day"),
+        "key",
+        F.coalesce("already_exists", F.lit(False)).alias("already_exists"),
+        "status",
+        "reason",
+        "rows",
+        "exists_after_run",
+    ).checkpoint()
+
+
+def backfill_days(spark: SparkSession, tables_dir: str, target_root: str | None = None) -> DataFrame:
+    """Load every landed symbol-day by name three times: plainly, again, and forced; returns all reports.
+
+    The second run finds every day in place and loads nothing; the forced one
+    replaces each day.
+    """
+    landed, target = archives(spark, tables_dir), target_root or fresh_location(spark, "backfill-days")
+    listing = tables.read_table(spark, tables_dir, tables.OBJECT_LISTING)
+    days = landed.select("symbol", "day").distinct()
+    runs = [
+        run_backfill_days(spark, days, landed, listing, target, force).select(F.lit(number).alias("run"), "*")
+        for number, force in enumerate((False, False, True), start=1)
+    ]
+    return runs[0].unionByName(runs[1]).unionByName(runs[2])
 
 
 def backfill_job(spark: SparkSession, tables_dir: str, target_root: str | None = None) -> DataFrame:
@@ -169,7 +265,7 @@ def backfill_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).count()
     planned = backfill_plan(spark, tables_dir)
     present = (
-        backfill.written_trade_days(list_parquet_objects(spark, target))
+        written_days(spark, target)
         .unionByName(backfill.existing_trade_days(listing))
         .distinct()
         .withColumn("_present", F.lit(True))
@@ -189,7 +285,7 @@ def run_gap_backfill(spark: SparkSession, listing: DataFrame, landed: DataFrame,
     candle = lake.dataset_days(inv, keys.KLINES).select("symbol", "date").distinct()
     # Trade days count as present when the listing has them or an earlier run
     # already wrote them under the target, so a rerun only retries what failed.
-    written = backfill.written_trade_days(list_parquet_objects(spark, target_root)).select(
+    written = written_days(spark, target_root).select(
         "symbol", F.try_to_date("day_text", "yyyy-MM-dd").alias("date")
     )
     have = lake.dataset_days(inv, keys.TRADES).select("symbol", "date").unionByName(written)
@@ -209,7 +305,7 @@ def run_gap_backfill(spark: SparkSession, listing: DataFrame, landed: DataFrame,
         F.when(F.col("archives") > 1, F.lit("several_archives")).otherwise(F.lit("load")).alias("action"),
     )
     result = load_days(spark, decided, landed, target_root)
-    after = backfill.written_trade_days(list_parquet_objects(spark, target_root))
+    after = written_days(spark, target_root)
     m = backfill.manifest(result.decided, result.validation, result.written_rows, after)
     return m.select("symbol", "date", "key", "status", "reason", "rows")
 

@@ -6,15 +6,17 @@ symbol, day, content bytes), opens each archive with ``zipfile`` and streams
 the lines of its single ``.csv`` member out in bounded Arrow batches.
 Everything after that -- parsing, checks, writes -- is Spark SQL.
 
-Each input archive yields one summary row (``line_no`` null) carrying how many
-CSV members it has, plus one row per non-empty line when it has exactly one.
-Archives are never split: one task opens a whole archive, and the member is
-read as a stream, never held in memory whole.
+Each input archive yields one row per non-empty line when it has exactly one CSV
+member, and last a summary row (``line_no`` null) carrying how many it has.  A
+damaged archive has none.  Archives are never split: one task opens a whole
+archive, and the member is read as a stream, never held in memory whole.
 """
 
 from __future__ import annotations
 
 import io
+import lzma
+import struct
 import sys
 import zipfile
 import zlib
@@ -51,6 +53,11 @@ _ARROW_SCHEMA = pa.schema(
 
 BATCH_ROWS = 65_536
 
+# What reading a damaged or encrypted archive, or one packed by an unknown method, can raise.
+DAMAGE = (
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError
+)
+
 
 def csv_members(archive: zipfile.ZipFile) -> list[str]:
     """Member names ending with ``.csv`` (other members are ignored)."""
@@ -92,56 +99,52 @@ class _Batcher:
         return batch
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out = _Batcher()
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        symbols = batch.column("symbol").to_pylist()
-        days = batch.column("day").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            content = contents[i].as_py()
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(content or b""))
-                members = csv_members(archive)
-                if len(members) == 1:
-                    _read_through(archive, members[0])
-            except (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, NotImplementedError):
-                # Damaged, encrypted or packed by an unknown method: nothing can be loaded.
-                archive, members = None, []
-            single = members[0] if len(members) == 1 else None
-            out.add(path, symbols[i], days[i], len(members), single, None, None)
-            if single is not None:
-                with archive.open(single) as stream:
-                    for number, text in member_lines(io.BufferedReader(stream)):
-                        out.add(path, symbols[i], days[i], len(members), single, number, text)
-                        if len(out) >= BATCH_ROWS:
-                            yield out.flush()
-            if len(out) >= BATCH_ROWS:
-                yield out.flush()
-    if len(out):
-        yield out.flush()
-
-
-def unpack_archives(archives: DataFrame) -> DataFrame:
-    """Archive summary rows and CSV lines of landed archives (see module docstring).
-
-    ``archives`` needs columns path, symbol, day and content (BINARY).  The
-    task code is shipped by value, so executors need only pyarrow, not this
-    package.
+def _unpacker(verify_first: bool):
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = _Batcher()
+        for batch in batches:
+            for path, symbol, day, content in zip(*(batch[name] for name in ("path", "symbol", "day", "content"))):
+                archive_key = path.as_py(), symbol.as_py(), day.as_py()
+                members = []
+                try:
+                    archive = zipfile.ZipFile(io.BytesIO(content.as_py() or b""))
+                    members = csv_members(archive)
+                    if len(members) == 1:
+                        if verify_first:
+                            _read_through(archive, members[0])
+                        with archive.open(members[0]) as stream:
+                            for number, text in member_lines(io.BufferedReader(stream)):
+                                out.add(*archive_key, None, members[0], number, text)
+                                if len(out) >= BATCH_ROWS:
+                                    yield out.flush()
+                except DAMAGE:
+                    members = []
+                out.add(*archive_key, len(members), members[0] if len(members) == 1 else None, None, None)
+                if len(out) >= BATCH_ROWS:
+                    yield out.flush()
+        if len(out):
+            yield out.flush()
+
+    return unpack
+
+
+def unpack_archives(archives: DataFrame, verify_first: bool = True, only: DataFrame | None = None) -> DataFrame:
+    """CSV lines and summary rows of landed archives (see module docstring).
+
+    ``archives`` needs columns path, symbol, day and content (BINARY); ``only``
+    limits them to the paths it lists.  With ``verify_first`` a member is unpacked
+    once before its lines are handed on, so no line of a damaged archive appears.
+    Without it everything is unpacked once, and lines count only if the summary row
+    of their archive says so: for checks that need the summary anyway, and for
+    archives that passed them.
+
+    Archives are dealt to the tasks by path, still compressed, because a landing
+    table may hold hundreds of them in one file.  Their lines then stay where they
+    were unpacked.  The task code is shipped by value, so executors need only
+    pyarrow, not this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = archives.select("path", "symbol", "day", "content")
-    # Opening archives is the CPU-heavy step.  When the input arrives in fewer
-    # splits than there are cores (a few large row groups), spread the archives
-    # out first; a large landing area already splits into many tasks.
-    spark = archives.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores, "path")
-    unpacked = rows.mapInArrow(_unpack, UNPACKED_SCHEMA)
-    # One archive is opened by one task (a ZIP member cannot be split), but its
-    # lines need not stay there: spreading them round-robin lets parsing and
-    # checks of a very large archive run on every core.  The per-archive checks
-    # are aggregates keyed by path, so they combine across tasks.
-    return unpacked.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = archives.select("path", "symbol", "day", "content").repartition("path")
+    if only is not None:
+        rows = rows.join(only.select("path"), "path", "left_semi")
+    return rows.mapInArrow(_unpacker(verify_first), UNPACKED_SCHEMA)

@@ -51,8 +51,8 @@ def _keys(df: DataFrame) -> list[Column]:
     ]
 
 
-def typed_rows(df: DataFrame) -> DataFrame:
-    """Candle rows whose values landed typed (BIGINT time, DOUBLE close)."""
+def typed_rows(df: DataFrame, *extra: Column) -> DataFrame:
+    """Candle rows whose values landed typed (BIGINT time, DOUBLE close), with ``extra`` columns."""
     return df.select(
         F.lit(TYPED).alias("source"),
         *_keys(df),
@@ -61,6 +61,7 @@ def typed_rows(df: DataFrame) -> DataFrame:
         F.col("open_time").cast("bigint").alias("open_time"),
         F.lit(False).alias("fractional"),
         nan_to_null(F.col("close").cast("double")).alias("close"),
+        *extra,
     )
 
 

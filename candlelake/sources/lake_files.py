@@ -8,6 +8,8 @@ never leaves a half-written day behind.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +64,29 @@ def write_partitions(
     )
 
 
+def _escape(value: str) -> str:
+    """Escape a partition value the way Spark names partition directories."""
+    specials = set('"#%\'*/:=?\\\x7f{[]^')
+    return "".join(f"%{ord(c):02X}" if c in specials or ord(c) < 0x20 else c for c in value)
+
+
+def write_empty_partitions(partitions: DataFrame, root: str, schema: T.StructType) -> None:
+    """Give each partition a zero-row file in place of what it held.
+
+    Spark writes nothing for a partition without rows.  ``partitions`` has the
+    partition columns in directory order; its rows pass through one at a time.
+    """
+    empty = partitions.sparkSession.createDataFrame([], schema).coalesce(1)
+
+    def write(row) -> None:
+        folders = [f"{name}={_escape(str(value))}" for name, value in row.asDict().items()]
+        empty.write.mode("overwrite").option("compression", "zstd").parquet("/".join([root, *folders]))
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for _ in pool.map(write, partitions.toLocalIterator()):
+            pass
+
+
 def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
     """Read a partitioned dataset back with declared types (partition values included)."""
     try:

@@ -74,10 +74,10 @@ class ArchiveLoader:
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(batch.sparkSession)
-        unpacked = unpack_archives(batch).checkpoint()
-        verdicts = trades.validate(unpacked).checkpoint()
+        verdicts = trades.validate(unpack_archives(batch, verify_first=False)).checkpoint()
         self.quarantine.write(verdicts.where(F.col("status") == "failed"), batch_id)
-        self.trades.write(trades.normalized_trades(unpacked, verdicts), batch_id)
+        sound = unpack_archives(batch, verify_first=False, only=verdicts.where(F.col("status") == "ok"))
+        self.trades.write(trades.normalized_trades(sound), batch_id)
 
 
 def trade_archive_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

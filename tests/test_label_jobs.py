@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from candlelake.plans import label_jobs
+from candlelake.plans import label_jobs, restarts
 from candlelake.session import fresh_location
+from candlelake.sources.commits import CommitLog, date_groups
 
 from .test_candles import GAPS, LANDED
 
@@ -82,3 +83,73 @@ def test_claims_give_each_day_one_owner():
     first = claims.claim("a", days[:4])
     second = claims.claim("b", days[2:])
     assert first == set(days[:4]) and second == {days[4]}
+
+
+def label_files(spark, root):
+    found = label_jobs.list_parquet_objects(spark, root).collect()
+    return {(r["path"], r["last_modified"]) for r in found}
+
+
+def test_a_run_stopped_by_an_error_keeps_its_finished_days(spark):
+    target = fresh_location(spark, "labels-test")
+    groups = []
+
+    def stop(first, last):
+        groups.append((str(first), str(last)))
+        if len(groups) == 2:
+            raise RuntimeError("stopped for the test")
+
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        label_jobs.run_label_job(spark, inputs(spark), target, group_rows=1, on_commit=stop)
+    assert groups == [("2024-01-01",) * 2, ("2024-01-02",) * 2]
+    before = label_files(spark, target)
+    second = manifest(label_jobs.run_label_job(spark, inputs(spark), target))
+    assert second == {"2024-01-01": ("skipped", None), "2024-01-02": ("skipped", None), "2024-01-03": ("uploaded", 0)}
+    after = label_files(spark, target)
+    assert before < after and len(after) == 3
+    assert {status for status, _ in manifest(label_jobs.run_label_job(spark, inputs(spark), target)).values()} == {"skipped"}
+    assert label_files(spark, target) == after
+
+
+def test_a_day_whose_write_never_finished_is_built_again(spark):
+    target = fresh_location(spark, "labels-test")
+    label_jobs.run_label_job(spark, inputs(spark), target)
+    day = spark.createDataFrame([("AAA", "1m", dt.date(2024, 1, 2))], "symbol string, interval string, date date")
+    CommitLog(spark, target, label_jobs.KEY_COLUMNS).begin(day)
+    again = manifest(label_jobs.run_label_job(spark, inputs(spark), target))
+    assert again["2024-01-02"] == ("uploaded", 5) and again["2024-01-01"] == ("skipped", None)
+    assert label_jobs.read_labels(spark, target).count() == 7
+
+
+def test_groups_hold_whole_dates(spark):
+    rows = [(dt.date(2024, 1, d), r) for d, r in ((1, 4000), (1, 3000), (2, 2000), (3, 9000), (4, None), (5, 1), (6, 1))]
+    days = spark.createDataFrame(rows, "date date, rows long")
+    found = [(first.day, last.day) for first, last in date_groups(days, 9000)]
+    assert found == [(1, 2), (3, 3), (4, 6)]
+    assert list(date_groups(days.limit(0))) == []
+
+
+def test_restarted_label_job_builds_only_the_rest(spark, sf001):
+    target = fresh_location(spark, "labels-test")
+    second = {tuple(r)[:3]: r["status"] for r in restarts.label_job_resume(spark, sf001, target).collect()}
+    full = {tuple(r)[:3]: r["status"] for r in label_jobs.label_job(spark, sf001).collect()}
+    assert {day for day in full if full[day] != second[day]} != set()
+    assert all(second[day] == status or (second[day], status) == ("skipped", "uploaded") for day, status in full.items())
+    assert "uploaded" in second.values() and set(second) == set(full)
+    built = label_jobs.read_labels(spark, target).select("symbol", "interval", "date").distinct()
+    whole = label_jobs.finalize_labels(spark, sf001).join(built, ["symbol", "interval", "date"], "left_semi")
+    stored = label_jobs.read_labels(spark, target).select(*whole.columns)
+    assert stored.exceptAll(whole).isEmpty() and whole.exceptAll(stored).isEmpty()
+
+
+def test_one_series_leaves_the_others_alone(spark, sf001):
+    target = fresh_location(spark, "labels-test")
+    every = label_jobs.label_job(spark, sf001).where("symbol = 'QZXUSDT' and interval = '1m'").collect()
+    own = label_jobs.label_series_job(spark, sf001, target_root=target)
+    assert every and sorted(map(tuple, own.collect())) == sorted(map(tuple, every))
+    assert {r["symbol"] for r in label_jobs.read_labels(spark, target).select("symbol").distinct().collect()} <= {"QZXUSDT"}
+    fresh = label_jobs.label_series_job(spark, sf001, dataset="other_returns").collect()
+    assert {r["status"] for r in fresh} <= {"uploaded", "invalid"}
+    assert all(r["key"].startswith("targets/other_returns/symbol=QZXUSDT/interval=1m/date=") for r in fresh)
+    with pytest.raises(LookupError):
+        label_jobs.label_series_job(spark, sf001, symbol="qzxusdt")

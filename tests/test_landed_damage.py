@@ -2,14 +2,17 @@ import io
 import os
 import zipfile
 
+import pytest
+
+from candlelake.operators import trades
 from candlelake.sources.archives import unpack_archives
 from candlelake.streaming import candles
 
 
-def archive(damaged):
+def archive(damaged, packing=zipfile.ZIP_STORED):
     """A small made-up archive; a damaged one has a flipped byte in its data."""
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_STORED) as out:
+    with zipfile.ZipFile(buffer, "w", packing) as out:
         out.writestr("X-aggTrades-2024-01-01.csv", "1,2,3,4,5,6,True,True\n")
     content = bytearray(buffer.getvalue())
     if damaged:
@@ -25,6 +28,26 @@ def test_a_damaged_archive_does_not_stop_the_others(spark):
     assert len([row for row in found if row.path == "b"]) == 2
 
 
+@pytest.mark.parametrize("packing", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_damage_in_any_packing_fails_only_its_archive(spark, packing):
+    good = archive(False, packing)
+    start = good.index(b".csv") + 4
+    rows = [("good", "X", "1970-01-01", good), ("none", "X", "1970-01-01", None), ("text", "X", "1970-01-01", b"PK")]
+    # Deliberately corrupted copies: one with each byte of the packed data changed.
+    for place in range(start, good.index(b"PK\x01\x02")):
+        rows.append((str(place), "X", "1970-01-01", good[:place] + bytes([good[place] ^ 0xFF]) + good[place + 1 :]))
+    frame = spark.createDataFrame(rows, "path string, symbol string, day string, content binary")
+    for verify_first in (True, False):
+        verdicts = {r["path"]: r["status"] for r in trades.validate(unpack_archives(frame, verify_first)).collect()}
+        assert len(verdicts) == len(rows) and verdicts["good"] == "ok"
+        assert verdicts["none"] == verdicts["text"] == "failed"
+        assert list(verdicts.values()).count("failed") > len(rows) / 2
+    # Some changes do no harm, such as one to a buffer size; the others leave no line behind.
+    lines = trades.archive_lines(unpack_archives(frame)).collect()
+    assert {r["line"] for r in lines} == {"1,2,3,4,5,6,True,True"}
+    assert {r["path"] for r in lines} == {p for p, status in verdicts.items() if status == "ok"}
+
+
 def test_streams_read_a_table_stored_as_a_folder(spark, sf001, tmp_path):
     for name in ("klines", "klines_text"):
         table = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlelake.operators import trades as trade_ops
-from candlelake.plans import trades
+from candlelake.plans import restarts, trades
+from candlelake.session import fresh_location
 from candlelake.sources.archives import unpack_archives
 
 
@@ -197,3 +198,63 @@ def test_gap_backfill_rerun_only_retries_failures(spark, sf001):
     assert any(r["status"] == "uploaded" for r in first)
     again = trades.trade_gap_backfill(spark, sf001, target).collect()
     assert {(r["symbol"], r["date"]) for r in again} == {(r["symbol"], r["date"]) for r in first if r["status"] != "uploaded"}
+
+
+def stored_trades(spark, root):
+    columns = list(trades.TRADE_COLUMNS)
+    return sorted(map(tuple, trades.read_partitioned(spark, root, trades.TRADE_SCHEMA).select(columns).collect()), key=str)
+
+
+def test_named_days_load_once_unless_forced(spark, sf001):
+    target = fresh_location(spark, "named-days")
+    runs = {1: {}, 2: {}, 3: {}}
+    for r in trades.backfill_days(spark, sf001, target).collect():
+        runs[r["run"]][r["symbol"], r["day"]] = r
+    assert runs[1] and set(runs[1]) == set(runs[2]) == set(runs[3])
+    for day, first in runs[1].items():
+        second, forced = runs[2][day], runs[3][day]
+        assert second["status"] == ("skipped_exists" if first["exists_after_run"] else first["status"])
+        assert second["already_exists"] == first["exists_after_run"]
+        assert forced["status"] in ("uploaded", "failed")
+        if first["status"] == "uploaded":
+            assert (forced["status"], forced["rows"]) == ("uploaded", first["rows"])
+    assert len(stored_trades(spark, target)) == sum(r["rows"] or 0 for r in runs[3].values())
+
+
+def test_a_day_without_trades_is_remembered_and_replaced(spark):
+    def landed(text):
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as out:
+            out.writestr("A-aggTrades-2024-01-01.csv", text)
+        rows = [("a", "A", "2024-01-01", buffer.getvalue())]
+        return spark.createDataFrame(rows, "path string, symbol string, day string, content binary")
+
+    listing = spark.createDataFrame([], "key string, size_bytes bigint, last_modified timestamp, etag string")
+    target = fresh_location(spark, "named-days")
+
+    def run(text, day="2024-01-01", force=False):
+        return trades.run_backfill_days(spark, [("A", day)], landed(text), listing, target, force).first()
+
+    line = "1,2.0,3.0,1,1,1704067200000,True,True\n"
+    assert run("")["rows"] == 0
+    assert run(line)["status"] == "skipped_exists"
+    assert run(line * 2, force=True)["rows"] == 2 and len(stored_trades(spark, target)) == 2
+    assert run("", force=True)["rows"] == 0 and stored_trades(spark, target) == []
+    assert run(line, day=" 2024-01-01")["status"] == "invalid_day"
+    assert run(line, day="2024-01-02")["status"] == "missing_archive"
+
+
+def test_restarted_backfill_equals_one_run(spark, sf001):
+    once, twice = fresh_location(spark, "backfill"), fresh_location(spark, "backfill")
+    full = {tuple(r)[:2]: r for r in trades.backfill_job(spark, sf001, once).collect()}
+    second = {tuple(r)[:2]: r for r in restarts.backfill_resume(spark, sf001, twice).collect()}
+    assert set(full) == set(second) and stored_trades(spark, once) == stored_trades(spark, twice)
+    for day, r in full.items():
+        assert second[day]["exists_after_run"] == r["exists_after_run"]
+        assert second[day]["status"] == r["status"] or second[day]["status"] == "skipped_exists"
+
+
+def test_backfilled_days_exist_afterwards(spark, sf001):
+    report = {tuple(r)[:2]: r["exists_after_run"] for r in trades.backfill_job(spark, sf001).collect()}
+    assert {tuple(r)[:2]: r["exists_after_run"] for r in trades.backfill_verify(spark, sf001).collect()} == report
+    assert set(report.values()) == {True, False}
