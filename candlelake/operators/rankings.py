@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # First <script> element whose id attribute is __NEXT_DATA__ (tag and attribute
@@ -236,3 +236,48 @@ def rank_statistics(rows: DataFrame, top: tuple[int, int] = (10, 20)) -> DataFra
         )
         .withColumn("observations", F.col("observations").cast("bigint"))
     )
+
+
+def turnover(rows: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
+    """Tickers whose membership in the top N changed since the edition's previous snapshot.
+
+    ``rows`` has one fetch per edition and snapshot.  A ticker ranks by the best of its
+    rows, since two assets may share it.  Every rank is counted for its own snapshot
+    and, as the previous rank, for the next one; both then meet in one grouping.
+    """
+    snapshots = Window.partitionBy("edition").orderBy("snapshot_date")
+    dates = rows.select("edition", "snapshot_date").distinct()
+    dates = dates.select(
+        "*",
+        F.lag("snapshot_date").over(snapshots).alias("previous_date"),
+        F.lead("snapshot_date").over(snapshots).alias("next_date"),
+    )
+    ranks = rows.where("symbol is not null and rank is not null").groupBy("edition", "snapshot_date", "symbol")
+    ranks = ranks.agg(F.min("rank").alias("rank")).join(dates, ["edition", "snapshot_date"])
+    none = F.lit(None).cast("bigint")
+    now = ranks.select("edition", "snapshot_date", "previous_date", "symbol", "rank", none.alias("previous_rank"))
+    before = ranks.select(
+        "edition",
+        F.col("next_date").alias("snapshot_date"),
+        F.col("snapshot_date").alias("previous_date"),
+        "symbol",
+        none.alias("rank"),
+        F.col("rank").alias("previous_rank"),
+    )
+    both = now.unionByName(before).where("snapshot_date is not null and previous_date is not null")
+    both = both.groupBy("edition", "snapshot_date", "previous_date", "symbol").agg(
+        F.max("rank").alias("rank"), F.max("previous_rank").alias("previous_rank")
+    )
+    sized = both.withColumn("top_n", F.explode(F.lit(list(sizes))))
+    is_in = F.coalesce(F.col("rank") <= F.col("top_n"), F.lit(False))
+    was_in = F.coalesce(F.col("previous_rank") <= F.col("top_n"), F.lit(False))
+    return sized.where(is_in != was_in).select(
+        "edition",
+        F.col("top_n").cast("int").alias("top_n"),
+        "snapshot_date",
+        "symbol",
+        "previous_date",
+        F.when(is_in, F.lit("entered")).otherwise(F.lit("left")).alias("change"),
+        "rank",
+        "previous_rank",
+    )

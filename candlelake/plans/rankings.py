@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -266,6 +268,7 @@ def snapshot_gaps(
 
 # ---------------------------------------------------------------- CSV exports
 
+SNAPSHOT_ORDER = ("snapshot_date", "edition", "fetched_at", "page_id", "pos")
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -275,32 +278,29 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
 }
-# Stands for an empty field while reading, so that quoted empty text stays text.
-CSV_NULL = "\u0000"
 
 
-def write_csv(rows: DataFrame, path: str, ordered_by: list[str] | None = None) -> bool:
+def write_csv(rows: DataFrame, path: str) -> bool:
     """Write the ten ranking columns as CSV with a header; nothing when there are no rows.
 
     A null is an empty field; a field holding a comma, quote or line break is
-    quoted with doubled quotes; spaces are kept.  With ``ordered_by`` the rows
-    are written sorted into a single file (for small per-asset exports).
+    quoted with doubled quotes; spaces are kept.  Sorted rows keep their order from
+    one part file to the next.
     """
     if rows.isEmpty():
         return False
-    out = rows
-    if ordered_by:
-        out = out.orderBy(*ordered_by).coalesce(1)
-    out.select(*rankings.RANKING_COLUMNS).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    rows.select(*rankings.RANKING_COLUMNS).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return True
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back as text, one row per data line, header excluded."""
+    # Stands for an unquoted empty field, which is a null; no text can be expected to equal it.
+    null = uuid.uuid4().hex
     schema = T.StructType([T.StructField(c, T.StringType()) for c in rankings.RANKING_COLUMNS])
     return (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS | {"nullValue": CSV_NULL, "emptyValue": "", "multiLine": "true"})
+        .options(**CSV_OPTIONS | {"nullValue": null, "emptyValue": "", "multiLine": "true"})
         .csv(path)
     )
 
@@ -315,15 +315,36 @@ def csv_export(spark: SparkSession, tables_dir: str, path: str | None = None) ->
     return read_csv_text(spark, target)
 
 
+def in_snapshot_order(rows: DataFrame) -> DataFrame:
+    """Rows sorted across all partitions and numbered from 0 in ``seq``.
+
+    The sort leaves consecutive ranges in consecutive partitions.  A row's number is
+    its place in its partition plus the rows of the partitions before it, so no task
+    sees more than one range and the driver only one count per partition.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    ordered = rows.orderBy(*SNAPSHOT_ORDER).checkpoint()
+    part = F.spark_partition_id()
+    counts = dict(ordered.groupBy(part.alias("part")).count().collect())
+    before = list(accumulate((counts.get(k, 0) for k in range(max(counts, default=0))), initial=0))
+    # The lower 33 bits of this id are the row's place in its partition.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return ordered.withColumn("seq", place + F.get(F.lit(before), part).cast("bigint"))
+
+
 def asset_rank_history(
     spark: SparkSession, tables_dir: str, asset: str = DEFAULT_ASSET, path: str | None = None
 ) -> DataFrame:
     """One ticker's ranking rows in snapshot order, numbered, exported as its own CSV."""
     rows = _ranking_rows_with_fetch(spark, tables_dir).where(F.col("symbol") == F.lit(asset))
-    order = ["snapshot_date", "edition", "fetched_at", "page_id", "pos"]
-    write_csv(rows, path or fresh_location(spark, f"asset-{asset}-csv"), ordered_by=order)
-    w = Window.orderBy(*order)
-    return rows.select((F.row_number().over(w) - 1).cast("bigint").alias("seq"), *rankings.RANKING_COLUMNS)
+    ordered = in_snapshot_order(rows)
+    write_csv(ordered, path or fresh_location(spark, f"asset-{asset}-csv"))
+    return ordered.select("seq", *rankings.RANKING_COLUMNS)
+
+
+def top_n_turnover(spark: SparkSession, tables_dir: str, sizes: tuple[int, ...] = (10, 20)) -> DataFrame:
+    """Tickers that entered or left the top of an edition's ranking since its previous snapshot."""
+    return rankings.turnover(latest_rankings(spark, tables_dir), sizes)
 
 
 @dataclass
@@ -350,7 +371,7 @@ def run_ranking_job(
     wrote_all = write_csv(rows, all_csv)
     asset_rows = rows.where(F.col("symbol") == F.lit(asset))
     asset_csv = f"{base}/asset"
-    wrote_asset = write_csv(asset_rows, asset_csv, ordered_by=["snapshot_date", "edition", "fetched_at", "page_id", "pos"])
+    wrote_asset = write_csv(asset_rows.orderBy(*SNAPSHOT_ORDER), asset_csv)
     stats = rankings.rank_statistics(asset_rows)
     return RankingRun(
         rows=rows.select(*ROW_COLUMNS),

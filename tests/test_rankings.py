@@ -2,6 +2,9 @@
 
 import datetime as dt
 import json
+import random
+from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,3 +191,63 @@ def test_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
     assert rankings.write_csv(rows, str(tmp_path / "out"))
     back = rankings.read_csv_text(spark, str(tmp_path / "out")).orderBy("snapshot_date").collect()
     assert [r["name"] for r in back] == texts and back[0]["price"] is None
+
+
+def test_csv_keeps_a_name_that_is_one_nul_character(spark, tmp_path):
+    schema = ", ".join(f"{name} string" for name in rk.RANKING_COLUMNS)
+    rows = [(str(k), "1", name, *[None] * 7) for k, name in enumerate(["\x00", None, "", " ", "a\x00b"])]
+    assert rankings.write_csv(spark.createDataFrame(rows, schema), str(tmp_path / "out"))
+    back = rankings.read_csv_text(spark, str(tmp_path / "out")).orderBy("snapshot_date").collect()
+    assert [r["name"] for r in back] == ["\x00", None, "", " ", "a\x00b"]
+
+
+def test_rows_are_numbered_across_partitions(spark):
+    draw = random.Random(4)
+    rows = [(f"202401{draw.randint(10, 29)}", "e", k % 7, k, draw.randint(0, 3)) for k in range(3000)]
+    frame = spark.createDataFrame(rows, "snapshot_date string, edition string, fetched_at long, page_id long, pos int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = rankings.in_snapshot_order(frame)
+        assert found.rdd.getNumPartitions() > 1
+        assert [tuple(r)[:5] for r in sorted(found.collect(), key=lambda r: r["seq"])] == sorted(rows)
+        assert sorted(r["seq"] for r in found.collect()) == list(range(3000))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert rankings.in_snapshot_order(frame.limit(0)).count() == 0
+
+
+def plain_turnover(rows, sizes=(10, 20)):
+    """(edition, top_n, date, symbol, previous date, change, rank, previous rank) by comparing snapshots as sets."""
+    snapshots = defaultdict(dict)
+    for edition, date, symbol, rank in rows:
+        ranks = snapshots[edition].setdefault(date, {})
+        if symbol is not None and rank is not None:
+            ranks[symbol] = min(rank, ranks.get(symbol, rank))
+    out = []
+    for edition, dates in snapshots.items():
+        for before, after in pairwise(sorted(dates)):
+            for n in sizes:
+                was = {s for s, r in dates[before].items() if r <= n}
+                now = {s for s, r in dates[after].items() if r <= n}
+                for change, symbols in (("entered", now - was), ("left", was - now)):
+                    for s in symbols:
+                        out.append((edition, n, after, s, before, change, dates[after].get(s), dates[before].get(s)))
+    return sorted(out)
+
+
+def test_turnover_compares_neighbouring_snapshots(spark, sf001):
+    latest = rankings.latest_rankings(spark, sf001).select("edition", "snapshot_date", "symbol", "rank").collect()
+    expected = plain_turnover([tuple(r) for r in latest])
+    assert expected and sorted(map(tuple, rankings.top_n_turnover(spark, sf001).collect())) == expected
+
+
+def test_turnover_of_odd_snapshots(spark):
+    draw = random.Random(9)
+    rows = [
+        (draw.choice("ab"), f"2024010{draw.randint(1, 6)}", draw.choice(["X", "x", "Y", "Z", None]), draw.choice([1, 2, 3, 4, None]))
+        for _ in range(60)
+    ]
+    rows += [("a", "20240109", None, None), ("c", "20240101", "X", 1)]
+    frame = spark.createDataFrame(rows, "edition string, snapshot_date string, symbol string, rank long")
+    found = rk.turnover(frame, (1, 3))
+    assert sorted(map(tuple, found.collect())) == plain_turnover(rows, (1, 3))
