@@ -1,57 +1,124 @@
 """Score texts with a class-based bigram model.
 
 The most frequent words are put into classes by exchange clustering: each word in turn
-moves to the class that makes the training text's class bigrams most likely.  All other
-words with at least ``LEAST_COUNT`` occurrences then join the class that fits the classes
-beside them best, all at once and in several sweeps.  A text's probability is the product
-of its class transitions and of each word given its class, both smoothed.  Rarer words
-share one class, which also has room for unseen words.
-
-Counts cover all training text.  The classed words travel with the tasks, so their memory
-grows with the vocabulary; the occurrences of all other words are joined with the table of
-word counts.
+moves to the class that makes the training text's class bigrams most likely.  Then every
+word with at least ``LEAST_COUNT`` occurrences takes part: in each sweep all words at
+once move to the class that fits the classes beside them best.  A text's probability is
+the product of its class transitions and of each word given its class, both smoothed.
+Rarer words share one class, which also has room for unseen words.
+
+Texts are turned into word hashes once and saved.  The classed words are a table in
+shared storage that tasks read by themselves, so the driver only ever sees the class
+bigrams.  A task holds at most ``HELD_WORDS`` words; where a corpus repeats more, the
+least frequent of them count as rare.  Rare words are joined with the table of word
+counts, so counts are exact for every word.  More text gives more classed words, and
+classes grow in number with each tenfold of it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.dataset
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import fresh_location
+from .shared_files import open_folder
 from .text import lower_words, map_rows, prepare, word_hashes
 
 LEAST_COUNT = 5
-# So many words start the classes; all others join them.
+HELD_WORDS = 20_000_000
+# So many words start the classes; then all others move with them.
 FIRST_WORDS = 1000
-JOINING_SWEEPS = 2
-CLASSES = 48
+CLASSES_PER_TENFOLD = 6
 SWEEPS = 6
-# A line break is never part of a word, so it can stand for the end of a text.
-END = b"\n"
+JOINT_SWEEPS = 2
+# Counted keys that a task adds up before it hands them on.
+KEYS_HELD = 4_000_000
+_WORDS_PER_STEP = 8192
 
 
 def tokens(text: str | None) -> np.ndarray:
     """Hashes of a text's lower-cased words and of the end."""
-    return word_hashes([*lower_words(text), END]).view(np.int64)
+    return word_hashes([*lower_words(text), b"\n"]).view(np.int64)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``token`` and ``count`` over all texts, ends included."""
+# A line break is never part of a word, so it can stand for the end of a text.
+END = tokens(None)[0]
+
+
+def _saved(frame: DataFrame, name: str) -> str:
+    """Write ``frame`` to shared storage; returns its location."""
+    location = fresh_location(frame.sparkSession, name)
+    frame.write.parquet(location)
+    return location
+
+
+def tokenised(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``held_out`` and the ``tokens`` of every row, saved once for all passes."""
 
     def work(columns: dict[str, list]) -> dict[str, list]:
-        found, counts = np.unique(np.concatenate([tokens(text) for text in columns["text"]]), return_counts=True)
-        return {"token": found, "count": counts}
+        return columns | {"tokens": [tokens(text) for text in columns["text"]]}
+
+    found = map_rows(docs, "doc_id long, held_out boolean, tokens array<long>", work)
+    return docs.sparkSession.read.parquet(_saved(found, "tokens"))
+
 
-    counted = map_rows(texts.select("text"), "token long, count long", work)
-    return counted.groupBy("token").agg(F.sum("count").alias("count"))
+def _flat(batch: pa.RecordBatch) -> np.ndarray:
+    """All tokens of a batch in a row; each text's end also begins the next text."""
+    return batch["tokens"].flatten().to_numpy()
+
+
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
+    return keys[starts], np.add.reduceat(counts[order], starts)
+
+
+def _tally(texts: DataFrame, keys: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """How often ``keys`` of the tokens occur; a key may come in several rows, at most a few per task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in batches:
+            found = np.unique(keys(_flat(batch)), return_counts=True)
+            if not len(found[0]):
+                continue
+            parts.append(found)
+            held += len(found[0])
+            if held > KEYS_HELD:
+                parts = [_added(parts)]
+                held = len(parts[0][0])
+                if held > KEYS_HELD // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(a) for a in parts[0]], ["key", "count"])
+                    parts, held = [], 0
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in _added(parts)], ["key", "count"])
+
+    return texts.select("tokens").mapInArrow(run, "key long, count long")
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """``token`` and ``count`` over all texts, ends included."""
+    return _tally(texts, lambda flat: flat).groupBy(F.col("key").alias("token")).agg(F.sum("count").alias("count"))
 
 
-def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The words with at least ``LEAST_COUNT`` occurrences, and their counts."""
-    rows = counts.where(F.col("count") >= LEAST_COUNT).orderBy("token").toPandas()
-    return rows["token"].to_numpy(np.int64), rows["count"].to_numpy(np.int64)
+def least_count(counts: DataFrame) -> int:
+    """The occurrences from which on a word has a class: ``LEAST_COUNT``, or more where memory demands it."""
+    held = 0
+    sizes = counts.where(F.col("count") >= LEAST_COUNT).groupBy("count").agg(F.count("*").alias("words"))
+    for count, words in sizes.orderBy(F.desc("count")).toLocalIterator():
+        held += words
+        if held > HELD_WORDS:
+            return count + 1
+    return LEAST_COUNT
 
 
 def _h(counts: np.ndarray) -> np.ndarray:
@@ -98,118 +165,136 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndarra
     return owner
 
 
-@dataclass
-class ClassModel:
-    """The part of the model that every task holds."""
-
-    words: np.ndarray  # sorted hashes of the frequent words
-    counts: np.ndarray
-    owner: np.ndarray  # class of each frequent word
-    transition: np.ndarray  # log10 of class given class
-    emission: np.ndarray  # log10 of each frequent word given its class
-    total: int  # training tokens
-    distinct: int  # distinct training tokens
-    rest: int  # the class of all rarer words
-    rest_size: float  # the weight that rarer and unseen words are divided by
+class Vocabulary:
+    """The classed words as a task holds them: sorted hashes with their counts and classes."""
+
+    def __init__(self, words: str, owners: str | None, classes: int) -> None:
+        def read(location: str) -> list[np.ndarray]:
+            files, path = open_folder(location)
+            table = pyarrow.dataset.dataset(path, filesystem=files, format="parquet").to_table()
+            return [column.to_numpy() for column in table.columns]
+
+        self.words, self.counts = read(words)
+        order = np.argsort(self.words)
+        self.words, self.counts = self.words[order], self.counts[order]
+        self.rest, self.end = classes, classes + 1
+        self.owner = np.full(len(self.words), self.rest, np.int16)
+        if owners is not None:
+            moved, own = read(owners)
+            self.owner[np.searchsorted(self.words, moved)] = own
+        self.owner[self.words == END] = self.end
 
     def place(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Position of each token among the frequent words, and whether it is one."""
+        """Position of each token among the classed words, and whether it is one."""
         if not len(self.words):
             return np.zeros(len(found), int), np.zeros(len(found), bool)
         at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
         return at, self.words[at] == found
 
+    def classes(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Class of each token and of the one before it, and the tokens' positions (-1: not classed)."""
+        at, known = self.place(found)
+        own = np.full(len(found), self.rest, np.int64)
+        own[known] = self.owner[at[known]]
+        own[found == END] = self.end
+        return own, np.concatenate([[self.end], own[:-1]]), np.where(known, at, -1)
 
-def _rows(found: np.ndarray, words: np.ndarray, place: np.ndarray, rest: int) -> np.ndarray:
-    """The place of each token, ``rest`` for those that are not among ``words``."""
-    if not len(words):
-        return np.full(len(found), rest)
-    at = np.minimum(np.searchsorted(words, found), len(words) - 1)
-    return np.where(words[at] == found, place[at], rest)
 
+_HELD: dict[tuple, Vocabulary] = {}
 
-def _bigrams(texts: DataFrame, words: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
-    """Counts of adjacent tokens by their place; the last two stand for rare words and the end."""
 
-    def work(columns: dict[str, list]) -> dict[str, list]:
-        cells = []
-        for text in columns["text"]:
-            rows = _rows(tokens(text), words, place, size - 2)
-            rows[-1] = size - 1
-            cells.append(np.concatenate([[size - 1], rows[:-1]]) * size + rows)
-        pair, counts = np.unique(np.concatenate(cells), return_counts=True)
-        return {"pair": pair, "count": counts}
-
-    counted = map_rows(texts.select("text"), "pair long, count long", work).groupBy("pair").agg(F.sum("count").alias("count"))
-    found = counted.toPandas()
+@dataclass
+class ClassModel:
+    """What the driver knows of the model; tasks read the words from storage."""
+
+    words: str  # location of the classed words
+    classes: int
+    least: int  # occurrences from which on a word is classed
+    total: int = 0  # training tokens
+    distinct: int = 0  # distinct training tokens
+    owners: str | None = None  # location of the words' classes
+    table: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))  # class bigrams
+
+    def vocabulary(self) -> Vocabulary:
+        """The words and classes, read once per worker."""
+        key = self.words, self.owners, self.classes
+        if key not in _HELD:
+            _HELD.clear()
+            _HELD[key] = Vocabulary(*key)
+        return _HELD[key]
+
+
+def _pairs(texts: DataFrame, model: ClassModel) -> np.ndarray:
+    """Counts of adjacent tokens by class."""
+    size = model.classes + 2
+
+    def keys(flat: np.ndarray) -> np.ndarray:
+        own, before, _ = model.vocabulary().classes(flat)
+        return before * size + own
+
     table = np.zeros(size * size)
-    table[found["pair"].to_numpy(int)] = found["count"]
+    for key, count in _tally(texts, keys).groupBy("key").agg(F.sum("count")).collect():
+        table[key] = count
     return table.reshape(size, size)
 
 
-def _join_classes(texts: DataFrame, words: np.ndarray, owner: np.ndarray, joining: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """``owner`` with every joining word in the class that fits its neighbours' classes best."""
-    size = CLASSES + 2
-    numbers = np.where(joining, np.arange(len(words)), -1)
-    smooth = table + 0.5
+def _move(texts: DataFrame, model: ClassModel) -> str:
+    """Where every classed word belongs by the classes beside it; location of ``token`` and ``class``."""
+    size = model.classes + 2
+    smooth = model.table + 0.5
     total = np.log(smooth.sum(axis=1))
     # What a neighbour of each class before or behind a word adds to each class of the word.
-    fit_of = np.concatenate([np.log(smooth), np.log(smooth).T - total - total])[:, :CLASSES]
-
-    def neighbours(columns: dict[str, list]) -> dict[str, list]:
-        cells = []
-        for text in columns["text"]:
-            found = tokens(text)
-            classes, number = _rows(found, words, owner, CLASSES), _rows(found, words, numbers, -1)
-            classes[-1] = CLASSES + 1
-            before = np.concatenate([[CLASSES + 1], classes[:-1]])
-            at = np.flatnonzero(number[:-1] >= 0)
-            cells += [number[at] * 2 * size + before[at], number[at] * 2 * size + size + classes[at + 1]]
-        cell, counts = np.unique(np.concatenate(cells), return_counts=True)
-        return {"word": cell // (2 * size), "side": cell % (2 * size), "count": counts}
-
-    def best(columns: dict[str, list]) -> dict[str, list]:
-        chosen = [
-            int((np.array(counts) @ fit_of[sides]).argmax()) for sides, counts in zip(columns["sides"], columns["counts"])
-        ]
-        return {"word": columns["word"], "class": chosen}
-
-    counted = map_rows(texts.select("text"), "word long, side int, count long", neighbours)
-    counted = counted.groupBy("word", "side").agg(F.sum("count").alias("count"))
-    gathered = counted.groupBy("word").agg(F.collect_list(F.struct("side", "count")).alias("near"))
-    gathered = gathered.select("word", F.col("near.side").alias("sides"), F.col("near.count").alias("counts"))
-    found = map_rows(gathered, "word long, class int", best).toPandas()
-    joined = owner.copy()
-    joined[found["word"].to_numpy(int)] = found["class"]
-    return joined
+    fit_of = np.concatenate([np.log(smooth), np.log(smooth).T - total - total])[:, : model.classes]
+
+    def keys(flat: np.ndarray) -> np.ndarray:
+        own, before, at = model.vocabulary().classes(flat)
+        word = np.flatnonzero((at >= 0) & (flat != END))
+        first = at[word] * 2 * size
+        return np.concatenate([first + before[word], first + size + own[word + 1]])
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(batch["key"].to_numpy(), batch["count"].to_numpy()) for batch in batches if batch.num_rows]
+        if not parts:
+            return
+        key, count = _added(parts)
+        word, side = np.divmod(key, 2 * size)
+        words, row = np.unique(word, return_inverse=True)
+        for start in range(0, len(words), _WORDS_PER_STEP):
+            own = words[start : start + _WORDS_PER_STEP]
+            cells = slice(*np.searchsorted(row, [start, start + len(own)]))
+            at = (row[cells] - start) * 2 * size + side[cells]
+            near = np.bincount(at, count[cells], len(own) * 2 * size).reshape(len(own), -1)
+            columns = model.vocabulary().words[own], (near @ fit_of).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["token", "class"])
+
+    counted = _tally(texts, keys).repartition(F.floor(F.col("key") / (2 * size)))
+    return _saved(counted.mapInArrow(best, "token long, class long"), "word-classes")
 
 
 def fit(texts: DataFrame, counts: DataFrame) -> ClassModel:
-    """Fit the model on ``texts`` with their word counts."""
-    words, own = _frequent(counts)
-    sums = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    total, distinct = int(sums[0]), int(sums[1])
-    end = tokens(None)[0]
-    by_count = [k for k in np.argsort(-own, kind="stable") if words[k] != end][:FIRST_WORDS]
-    size = len(by_count) + 2
-    place = np.full(len(words), size - 2)
-    place[by_count] = np.arange(len(by_count))
-    place[words == end] = size - 1
-    pairs = _bigrams(texts, words, place, size) if total else np.zeros((size, size))
-    first = exchange(pairs, CLASSES)
-    member = np.eye(CLASSES + 2)[first]
-    table, owner = member.T @ pairs @ member, first[place]
-    joining = place == size - 2
-    for _ in range(JOINING_SWEEPS if joining.any() else 0):
-        owner = _join_classes(texts, words, owner, joining, table)
-        table = _bigrams(texts, words, owner, CLASSES + 2)
-    class_total, class_words = table.sum(axis=0), np.bincount(owner, minlength=CLASSES + 2)
-    rest_size = class_total[CLASSES] + max(distinct - len(words), 0) + 1
-    smooth = table + 0.5
-    return ClassModel(
-        words, own, owner, np.log10(smooth / smooth.sum(axis=1, keepdims=True)),
-        np.log10((own + 1) / (class_total[owner] + class_words[owner])), total, distinct, CLASSES, float(rest_size),
-    )
+    """Fit the model on ``texts`` (see ``tokenised``) with their word counts."""
+    spark = texts.sparkSession
+    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    classes = CLASSES_PER_TENFOLD * max(2, math.ceil(math.log10(total + 1)))
+    least = least_count(counts)
+    words = _saved(counts.where(F.col("count") >= least).select("token", "count"), "words")
+    model = ClassModel(words, classes, least, total, distinct)
+    # The most frequent words begin, each as a class of its own in the table of bigrams.
+    first = spark.read.parquet(words).where(F.col("token") != int(END)).orderBy(F.desc("count"), "token")
+    first = [row["token"] for row in first.limit(FIRST_WORDS).collect()]
+
+    def owners(own: list[int]) -> str:
+        rows = spark.createDataFrame(list(zip(first, own)), "token long, class long")
+        return _saved(rows, "word-classes")
+
+    alone = ClassModel(words, len(first), least, owners=owners(list(range(len(first)))))
+    pairs = _pairs(texts, alone)
+    model.owners = owners(exchange(pairs, classes)[: len(first)].tolist())
+    model.table = _pairs(texts, model)
+    for _ in range(JOINT_SWEEPS if first else 0):
+        model.owners = _move(texts, model)
+        model.table = _pairs(texts, model)
+    return model
 
 
 def score(docs: DataFrame, held_out: F.Column) -> DataFrame:
@@ -217,7 +302,7 @@ def score(docs: DataFrame, held_out: F.Column) -> DataFrame:
 
     Both learn from the rows where ``held_out`` is not true.  A null text counts as
     empty: it has the end as its only token.  With nothing to learn from, all words
-    are unseen.
+    are unseen.  Repeated rows are scored and learned from as often as they occur.
     """
     prepare(docs.sparkSession)
     rows = docs.select(
@@ -225,38 +310,50 @@ def score(docs: DataFrame, held_out: F.Column) -> DataFrame:
         F.col("text").cast("string").alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
-    training = rows.where("NOT held_out").select("text")
+    saved = tokenised(rows)
+    training = saved.where("NOT held_out")
     counts = count_words(training).checkpoint()
     model = fit(training, counts)
-    base_size = np.log10(model.total + model.distinct + 1)
-    rest_size = np.log10(model.rest_size)
-    end_class = CLASSES + 1
-
-    def work(columns: dict[str, list]) -> dict[str, list]:
-        out = {name: [] for name in ("n_tokens", "n_known", "base_score", "score", "rare")}
-        for text in columns["text"]:
-            found = tokens(text)
-            at, frequent = model.place(found)
-            known = at[frequent]
-            classes = np.full(len(found), model.rest)
-            classes[frequent] = model.owner[known]
-            classes[-1] = end_class
-            steps = model.transition[np.concatenate([[end_class], classes[:-1]]), classes].sum()
-            out["n_tokens"].append(len(found))
-            out["n_known"].append(len(known))
-            out["base_score"].append(np.log10(model.counts[known] + 1).sum() - len(found) * base_size)
-            out["score"].append(steps + model.emission[known].sum() - (len(found) - len(known)) * rest_size)
-            out["rare"].append(found[~frequent])
-        return {name: columns[name] for name in ("row", "doc_id", "held_out")} | out
-
-    scored = map_rows(
-        rows.withColumn("row", F.monotonically_increasing_id()),
+    base_size = math.log10(model.total + model.distinct + 1)
+    smooth = model.table + 0.5
+    transition = np.log10(smooth / smooth.sum(axis=1, keepdims=True))
+    class_total = model.table.sum(axis=0)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = model.vocabulary()
+        class_words = np.bincount(known.owner, minlength=model.classes + 2)
+        emission = np.log10((known.counts + 1) / (class_total[known.owner] + class_words[known.owner]))
+        base = np.log10(known.counts + 1)
+        # Rarer and unseen words share what the class of the rest has.
+        rest = math.log10(class_total[known.rest] + max(model.distinct - len(known.words), 0) + 1)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            flat, lengths = _flat(batch), batch["tokens"].value_lengths().to_numpy()
+            starts = np.cumsum(lengths) - lengths
+            own, before, at = known.classes(flat)
+            classed = at >= 0
+            steps = transition[before, own] - np.where(classed, 0, rest)
+            steps[classed] += emission[at[classed]]
+            bases = np.full(len(flat), -base_size)
+            bases[classed] += base[at[classed]]
+            n_known = np.add.reduceat(classed.astype(np.int64), starts)
+            rare_ends = np.concatenate([[0], np.cumsum(lengths - n_known)]).astype(np.int32)
+            columns = [
+                lengths.astype(np.int64), n_known, np.add.reduceat(bases, starts), np.add.reduceat(steps, starts),
+                pa.ListArray.from_arrays(rare_ends, flat[~classed]),
+            ]
+            kept = [batch[name] for name in ("row", "doc_id", "held_out")]
+            names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"]
+            yield pa.RecordBatch.from_arrays(kept + [c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+
+    scored = saved.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        work,
         "row long, doc_id long, held_out boolean, n_tokens long, n_known long,"
         " base_score double, score double, rare array<long>",
-        work,
     ).checkpoint()
     # An unseen word adds log10(0 + 1) = 0, so only words with a count need a partner.
-    rarer = counts.where(F.col("count") < LEAST_COUNT)
+    rarer = counts.where(F.col("count") < model.least)
     more = (
         scored.select("row", F.explode("rare").alias("token"))
         .join(rarer, "token")

@@ -38,14 +38,19 @@ class WordTokenizer:
     """Ids of whole texts, word by word, as little-endian unsigned 32-bit numbers.
 
     The vocabulary never joins text across white space, so a word always has the
-    same ids and is tokenised once.
+    same ids and is tokenised once.  Special tokens, such as one that ends a text, are
+    recognised within words as the library does.
     """
 
     def __init__(self, definition: str) -> None:
         # Spark already runs a worker per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = tokenizers.Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True
+        special = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        if any(char.isspace() for char in "".join(special)):
+            raise ValueError("special tokens that hold white space are not supported")
+        # Words with these characters may hold a special token, which only counts in its own spelling.
+        self.special = {content[0] for content in special}
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -57,9 +62,10 @@ class WordTokenizer:
         split = {}
         for word in set().union(*cut) - self.known.keys():
             body = word.rstrip(PUNCTUATION)
-            if not body[-1:].lower()[-1:].isalnum():
-                body = word
-            split[word] = body.lower() if body.isascii() else body, word[len(body) :]
+            if not body[-1:].lower()[-1:].isalnum() or not self.special.isdisjoint(word):
+                split[word] = word, ""
+            else:
+                split[word] = body.lower() if body.isascii() else body, word[len(body) :]
         fresh = list({part for parts in split.values() for part in parts} - self.known.keys())
         found = self.library.encode_batch_fast(fresh, add_special_tokens=False)
         self.known.update((word, array("I", own.ids).tobytes()) for word, own in zip(fresh, found))

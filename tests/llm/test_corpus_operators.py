@@ -2,6 +2,7 @@ import os
 import random
 from collections import Counter
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -73,10 +74,26 @@ def best_fit(lengths, capacity):
     return len(rooms)
 
 
+SPECIAL = ["a <|endoftext|> b", "x<|endoftext|>y.", "<|ENDOFTEXT|>", "<|startoftext|><|endoftext|>,", "< |endoftext|>", "<b>Bold</b>. <"]
+
+
+def test_packed_ids_equal_the_library(spark, texts):
+    definition = (FOLDER / packing.TOKENIZER_FILE).read_text(encoding="utf-8")
+    library = tokenizers.Tokenizer.from_str(definition)
+    rows = list(enumerate(texts + SPECIAL))
+    found = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), definition).collect()
+    want = {}
+    for k, text in rows:
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+        for piece, start in enumerate(range(0, len(ids), 2048)):
+            own = np.array(ids[start : start + 2048], "<u4")
+            want[k, piece] = (len(own), crc32(own.tobytes()))
+    assert {(row.doc_id, row.piece): (row.length, row.ids_crc32) for row in found} == want
+
+
 def test_packing_places_every_token_once(docs, texts):
     definition = (FOLDER / packing.TOKENIZER_FILE).read_text(encoding="utf-8")
     library = tokenizers.Tokenizer.from_str(definition)
-    library.encode_special_tokens = True
     rows = packing.pack(docs, definition, capacity=64).collect()
     length = Counter()
     taken = {}
@@ -176,16 +193,49 @@ def test_class_model_counts_exactly_and_beats_word_counts(spark):
     assert sum(row.score for row in tested) > 0.8 * sum(row.base_score for row in tested)
 
 
+def test_class_model_score_equals_its_definition(spark):
+    draw = random.Random(6)
+    texts = [" ".join(draw.choice("abcdefgh") * draw.choice([1, 1, 2, 9]) for _ in range(20)) for _ in range(60)]
+    texts += ["once upon", None, "", "a a a"]
+    docs = spark.createDataFrame([(k, text, False) for k, text in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    saved = class_model.tokenised(docs)
+    fitted = class_model.fit(saved, class_model.count_words(saved))
+    known = fitted.vocabulary()
+    words = [[*(text or "").split(), None] for text in texts]
+    counts = Counter(word for own in words for word in own)
+    rest, end = fitted.classes, fitted.classes + 1
+    owner = {None: end}
+    for word in counts.keys() - {None}:
+        at, is_known = known.place(class_model.tokens(word)[:1])
+        assert bool(is_known[0]) == (counts[word] >= class_model.LEAST_COUNT)
+        owner[word] = int(known.owner[at[0]]) if is_known[0] else rest
+    steps = Counter((owner[a], owner[b]) for own in words for a, b in zip([None, *own], own))
+    size = Counter()
+    for word, count in counts.items():
+        size[owner[word]] += count + 1
+    size[rest] += 1
+    held_out = docs.doc_id < 0
+    for row in class_model.score(docs, held_out).collect():
+        own = words[row.doc_id]
+        want = 0
+        for a, b in zip([None, *own], own):
+            before = sum(steps[owner[a], c] + 0.5 for c in range(fitted.classes + 2))
+            want += np.log10((steps[owner[a], owner[b]] + 0.5) / before) + np.log10((counts[b] + 1) / size[owner[b]])
+        assert row.score == pytest.approx(want)
+
+
 def test_every_repeated_word_has_a_class(spark):
     draw = random.Random(2)
     kinds = [[f"{kind}{k}" for k in range(700)] for kind in ("noun", "verb", "thing")]
     texts = [" ".join(draw.choice(kinds[k % 3]) for k in range(60)) for _ in range(600)]
-    docs = spark.createDataFrame([(text,) for text in texts], "text string")
-    model = class_model.fit(docs, class_model.count_words(docs))
+    docs = spark.createDataFrame([(k, text, False) for k, text in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    saved = class_model.tokenised(docs)
+    fitted = class_model.fit(saved, class_model.count_words(saved))
+    model = fitted.vocabulary()
     counts = Counter(token for text in texts for token in text.split())
     repeated = [token for token, count in counts.items() if count >= class_model.LEAST_COUNT]
     at, known = model.place(class_model.tokens(" ".join(repeated))[:-1])
-    assert len(repeated) > 2000 and known.all() and (model.owner[at] < class_model.CLASSES).all()
+    assert len(repeated) > 2000 and known.all() and (model.owner[at] < fitted.classes).all()
     # Words of one kind stand in the same places, so no class mixes kinds much.
     mixed = Counter((int(own), token[:4]) for own, token in zip(model.owner[at], repeated))
     largest = Counter()
