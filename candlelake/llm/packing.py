@@ -30,8 +30,13 @@ SEQUENCE_LENGTH = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
 PUNCTUATION = ".,;:!?"
-# Words remembered by one Python worker; beyond it the memory starts anew.
-REMEMBERED = 700_000
+# Bytes of words remembered by one Python worker, at about so much for each besides
+# its characters; beyond it the memory starts anew.
+REMEMBERED = 300_000_000
+ENTRY_SIZE = 200
+# A character that no ordinary text holds, and the words it parts in one library call.
+MARK = "\x01"
+WORDS_TOGETHER = 500
 
 
 class WordTokenizer:
@@ -51,26 +56,50 @@ class WordTokenizer:
             raise ValueError("special tokens that hold white space are not supported")
         # Words with these characters may hold a special token, which only counts in its own spelling.
         self.special = {content[0] for content in special}
+        self.mark = self.library.encode(MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word.  The library takes words faster together, so most go in one text, with marks between."""
+        alone = len(self.mark) != 1
+        apart = [word for word in words if alone or MARK in word or not self.special.isdisjoint(word)]
+        known = dict(zip(apart, (array("I", own.ids).tobytes() for own in self._library_ids(apart))))
+        together = [word for word in words if word not in known]
+        for start in range(0, len(together), WORDS_TOGETHER):
+            part = together[start : start + WORDS_TOGETHER]
+            ids = np.array(self._library_ids([f" {MARK} ".join(part)])[0].ids, np.uint32)
+            marks = np.flatnonzero(ids == self.mark[0]).tolist()
+            data = ids.tobytes()
+            places = zip(part, [0, *(4 * k + 4 for k in marks)], [*(4 * k for k in marks), len(data)], strict=True)
+            known.update((word, data[first:end]) for word, first, end in places)
+        return [known[word] for word in words]
+
+    def _library_ids(self, texts: list[str]) -> list[tokenizers.Encoding]:
+        return self.library.encode_batch_fast(texts, add_special_tokens=False)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         cut = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
-        if len(self.known) > REMEMBERED:
+        if self.held + ENTRY_SIZE * len(self.known) > REMEMBERED:
             self.known.clear()
+            self.held = 0
+        known = self.known
         # Punctuation behind a letter or digit is a token run of its own, and the
         # vocabulary is lower case, so "Word," shares the ids of "word".
         split = {}
-        for word in set().union(*cut) - self.known.keys():
+        for word in set().union(*cut):
+            if word in known:
+                continue
             body = word.rstrip(PUNCTUATION)
             if not body[-1:].lower()[-1:].isalnum() or not self.special.isdisjoint(word):
                 split[word] = word, ""
             else:
                 split[word] = body.lower() if body.isascii() else body, word[len(body) :]
-        fresh = list({part for parts in split.values() for part in parts} - self.known.keys())
-        found = self.library.encode_batch_fast(fresh, add_special_tokens=False)
-        self.known.update((word, array("I", own.ids).tobytes()) for word, own in zip(fresh, found))
-        self.known.update((word, self.known[body] + self.known[tail]) for word, (body, tail) in split.items())
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        fresh = [part for part in {part for parts in split.values() for part in parts} if part not in known]
+        known.update(zip(fresh, self._ids(fresh)))
+        known.update((word, known[body] + known[tail]) for word, (body, tail) in split.items())
+        self.held += sum(map(len, fresh)) + sum(map(len, split))
+        return [b"".join(map(known.__getitem__, words)) for words in cut]
 
 
 _TOKENIZERS: dict[int, WordTokenizer] = {}

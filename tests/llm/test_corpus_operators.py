@@ -74,7 +74,7 @@ def best_fit(lengths, capacity):
     return len(rooms)
 
 
-SPECIAL = ["a <|endoftext|> b", "x<|endoftext|>y.", "<|ENDOFTEXT|>", "<|startoftext|><|endoftext|>,", "< |endoftext|>", "<b>Bold</b>. <"]
+SPECIAL = ["a <|endoftext|> b", "x<|endoftext|>y.", "<|ENDOFTEXT|>", "<|startoftext|><|endoftext|>,", "< |endoftext|>", "<b>Bold</b>. <", "a \x01 b\x01c"]
 
 
 def test_packed_ids_equal_the_library(spark, texts):
