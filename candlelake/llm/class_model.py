@@ -39,7 +39,8 @@ CLASSES_PER_TENFOLD = 6
 SWEEPS = 6
 JOINT_SWEEPS = 2
 # Counted keys that a task adds up before it hands them on.
-KEYS_HELD = 4_000_000
+KEYS_HELD = 1_000_000
+_TEXTS_PER_STEP = 1024
 _WORDS_PER_STEP = 8192
 
 
@@ -69,6 +70,13 @@ def tokenised(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(_saved(found, "tokens"))
 
 
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that work on their tokens stays small too."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _TEXTS_PER_STEP):
+            yield batch.slice(start, _TEXTS_PER_STEP)
+
+
 def _flat(batch: pa.RecordBatch) -> np.ndarray:
     """All tokens of a batch in a row; each text's end also begins the next text."""
     return batch["tokens"].flatten().to_numpy()
@@ -87,7 +95,7 @@ def _tally(texts: DataFrame, keys: Callable[[np.ndarray], np.ndarray]) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
-        for batch in batches:
+        for batch in _steps(batches):
             found = np.unique(keys(_flat(batch)), return_counts=True)
             if not len(found[0]):
                 continue
@@ -267,7 +275,9 @@ def _move(texts: DataFrame, model: ClassModel) -> str:
             columns = model.vocabulary().words[own], (near @ fit_of).argmax(axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["token", "class"])
 
-    counted = _tally(texts, keys).repartition(F.floor(F.col("key") / (2 * size)))
+    # As many parts as the session sets: a task holds the counts of its words at once.
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = _tally(texts, keys).repartition(parts, F.floor(F.col("key") / (2 * size)))
     return _saved(counted.mapInArrow(best, "token long, class long"), "word-classes")
 
 
@@ -326,9 +336,7 @@ def score(docs: DataFrame, held_out: F.Column) -> DataFrame:
         base = np.log10(known.counts + 1)
         # Rarer and unseen words share what the class of the rest has.
         rest = math.log10(class_total[known.rest] + max(model.distinct - len(known.words), 0) + 1)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _steps(batches):
             flat, lengths = _flat(batch), batch["tokens"].value_lengths().to_numpy()
             starts = np.cumsum(lengths) - lengths
             own, before, at = known.classes(flat)
