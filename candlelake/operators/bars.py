@@ -1,4 +1,4 @@
-"""One-minute bars from trades, and candle series completed with them."""
+"""One-minute bars from trades, and candle series completed with or checked against them."""
 
 from __future__ import annotations
 
@@ -70,3 +70,31 @@ def repaired_series(candles: DataFrame, bars: DataFrame) -> DataFrame:
         F.coalesce("candle", "bar").alias("close"),
         F.when(from_trades, F.lit("trades")).otherwise(F.lit("candle")).alias("source"),
     )
+
+
+def agreement(candles: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per symbol and day found in both: minutes missing on either side, and how far closes and volumes differ.
+
+    ``candles`` and ``bars`` have symbol, date, open_time, close and volume, each minute
+    at most once.  A candle without volume had no trades, so it needs no bar.
+    """
+    minute = ["symbol", "date", "open_time"]
+    own = candles.select(*minute, F.struct("close", "volume").alias("candle"))
+    both = own.join(bars.select(*minute, F.struct("close", "volume").alias("bar")), minute, "full")
+    has_candle, has_bar = F.col("candle").isNotNull(), F.col("bar").isNotNull()
+    shared = has_candle & has_bar
+    gap = F.abs(F.col("bar.close") - F.col("candle.close")) / F.abs(F.nullif(F.col("candle.close"), F.lit(0.0)))
+    measured = shared & F.col("candle.volume").isNotNull()
+    days = both.groupBy("symbol", "date").agg(
+        F.count_if(shared).alias("shared"),
+        F.count_if(has_candle & ~has_bar & ~F.col("candle.volume").eqNullSafe(0.0)).alias("candles_only"),
+        F.count_if(has_bar & ~has_candle).alias("bars_only"),
+        F.count_if(F.col("bar.close") != F.col("candle.close")).alias("close_differs"),
+        F.max(gap).alias("largest_gap"),
+        *(
+            F.coalesce(F.sum(F.when(measured, F.col(f"{side}.volume"))), F.lit(0.0)).alias(name)
+            for side, name in (("candle", "candle_volume"), ("bar", "trade_volume"))
+        ),
+        (F.max(has_candle) & F.max(has_bar)).alias("in_both"),
+    )
+    return days.where("in_both").drop("in_both")

@@ -238,6 +238,16 @@ def rank_statistics(rows: DataFrame, top: tuple[int, int] = (10, 20)) -> DataFra
     )
 
 
+def neighbouring_snapshots(rows: DataFrame) -> DataFrame:
+    """Every edition's snapshots with the dates before and after each, one small row a snapshot."""
+    snapshots = Window.partitionBy("edition").orderBy("snapshot_date")
+    return rows.select("edition", "snapshot_date").distinct().select(
+        "*",
+        F.lag("snapshot_date").over(snapshots).alias("previous_date"),
+        F.lead("snapshot_date").over(snapshots).alias("next_date"),
+    )
+
+
 def turnover(rows: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
     """Tickers whose membership in the top N changed since the edition's previous snapshot.
 
@@ -245,13 +255,7 @@ def turnover(rows: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
     rows, since two assets may share it.  Every rank is counted for its own snapshot
     and, as the previous rank, for the next one; both then meet in one grouping.
     """
-    snapshots = Window.partitionBy("edition").orderBy("snapshot_date")
-    dates = rows.select("edition", "snapshot_date").distinct()
-    dates = dates.select(
-        "*",
-        F.lag("snapshot_date").over(snapshots).alias("previous_date"),
-        F.lead("snapshot_date").over(snapshots).alias("next_date"),
-    )
+    dates = neighbouring_snapshots(rows)
     ranks = rows.where("symbol is not null and rank is not null").groupBy("edition", "snapshot_date", "symbol")
     ranks = ranks.agg(F.min("rank").alias("rank")).join(dates, ["edition", "snapshot_date"])
     none = F.lit(None).cast("bigint")
@@ -281,3 +285,48 @@ def turnover(rows: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
         "rank",
         "previous_rank",
     )
+
+
+def basket_index(rows: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
+    """Growth of a basket of each edition's top N assets, renewed at every snapshot.
+
+    ``rows`` has one fetch per edition and snapshot.  The assets that were in the top N
+    of the previous snapshot are held with weights by their market cap there.  Of rows
+    that share a ticker the best ranked counts, then the first listed.  Assets without
+    a usable price in both snapshots are not held.  ``log_level`` adds up the logarithms
+    of the growths so far.
+    """
+    dates = neighbouring_snapshots(rows)
+    best = F.struct(F.col("rank").isNull(), "rank", "pos")
+    quotes = rows.where("symbol is not null").groupBy("edition", "snapshot_date", "symbol")
+    quotes = quotes.agg(F.min_by(F.struct("rank", "price", "market_cap"), best).alias("quote"))
+    quotes = quotes.select("edition", "snapshot_date", "symbol", "quote.*")
+
+    def usable(name: str) -> Column:
+        return (F.col(name) > 0) & (F.col(name) < float("inf"))
+
+    held = quotes.where((F.col("rank") <= max(sizes)) & usable("price") & usable("market_cap"))
+    held = held.join(dates, ["edition", "snapshot_date"]).select(
+        "edition",
+        F.col("next_date").alias("snapshot_date"),
+        "symbol",
+        "rank",
+        F.col("price").alias("price_before"),
+        "market_cap",
+    )
+    now = quotes.where(usable("price")).select("edition", "snapshot_date", "symbol", "price")
+    pairs = held.join(now, ["edition", "snapshot_date", "symbol"]).withColumn("top_n", F.explode(F.lit(list(sizes))))
+    grown = pairs.where("rank <= top_n").groupBy("edition", "snapshot_date", "top_n").agg(
+        F.count(F.lit(1)).alias("held"),
+        (F.sum(F.col("market_cap") * (F.col("price") / F.col("price_before"))) / F.sum("market_cap")).alias("growth"),
+    )
+    every = dates.select("edition", "snapshot_date", F.explode(F.lit(list(sizes))).alias("top_n"))
+    so_far = Window.partitionBy("edition", "top_n").orderBy("snapshot_date")
+    return every.join(grown, ["edition", "snapshot_date", "top_n"], "left").select(
+        "edition",
+        F.col("top_n").cast("int").alias("top_n"),
+        "snapshot_date",
+        F.coalesce("held", F.lit(0)).cast("bigint").alias("held"),
+        "growth",
+        F.coalesce(F.sum(F.ln("growth")).over(so_far), F.lit(0.0)).alias("log_level"),
+    )

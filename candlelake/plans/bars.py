@@ -1,4 +1,4 @@
-"""Bars from trade archives, and one-minute series repaired with them."""
+"""Bars from trade archives, one-minute series repaired with or checked against them, and longer candles."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..operators import backfill, bars, cleaning
+from ..operators import backfill, bars, cleaning, rollup
 from ..session import ensure_checkpoint_dir, fresh_location
-from ..sources.lake_files import read_partitioned, write_partitions
+from ..sources.candles import KEY_COLUMNS
+from ..sources.lake_files import stored_partitions
 from . import candles as candle_plans
 from . import trades as trade_plans
 
@@ -26,15 +26,6 @@ class BarRun:
     rejected: DataFrame
 
 
-def _stored(rows: DataFrame, root: str) -> DataFrame:
-    """Write rows by symbol and date, ascending in time, and read them back."""
-    write_partitions(rows, root, SERIES_DAY, ["open_time"])
-    fields = [field for field in rows.schema if field.name not in SERIES_DAY]
-    keys = [T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType())]
-    back = read_partitioned(rows.sparkSession, root, T.StructType(fields + keys))
-    return rows.limit(0) if back is None else back.select(*rows.columns)
-
-
 def run_minute_bars(spark: SparkSession, landed: DataFrame, target_root: str) -> BarRun:
     """Turn landed trade archives into one-minute bars under ``target_root``.
 
@@ -47,7 +38,7 @@ def run_minute_bars(spark: SparkSession, landed: DataFrame, target_root: str) ->
     judged = trade_plans.validated(landed).join(several, SERIES_DAY[:1] + ["day"])
     judged = judged.select("path", "symbol", "day", reason.alias("reason")).checkpoint()
     found = bars.minute_bars(trade_plans.sound_trades(landed, judged.where("reason is null")))
-    return BarRun(_stored(found, target_root), judged.where("reason is not null"))
+    return BarRun(stored_partitions(found, target_root, SERIES_DAY), judged.where("reason is not null"))
 
 
 def trade_minute_bars(spark: SparkSession, tables_dir: str, target_root: str | None = None) -> DataFrame:
@@ -66,4 +57,28 @@ def kline_trade_repair(spark: SparkSession, tables_dir: str, target_root: str |
     landed = candle_plans.landed(spark, tables_dir).where(F.col("interval") == MINUTE)
     made = trade_minute_bars(spark, tables_dir, f"{target}/bars")
     known = made.join(landed.select("symbol").distinct(), "symbol", "left_semi")
-    return _stored(bars.repaired_series(cleaning.clean_candles(landed), known), f"{target}/series")
+    repaired = bars.repaired_series(cleaning.clean_candles(landed), known)
+    return stored_partitions(repaired, f"{target}/series", SERIES_DAY)
+
+
+def _minutes(spark: SparkSession, tables_dir: str, *values: str) -> DataFrame:
+    """Cleaned one-minute candles with further landed ``values`` of the rows that the cleaning keeps."""
+    rows = candle_plans.landed_with(spark, tables_dir, *values).where(F.col("interval") == MINUTE)
+    return cleaning.clean_candles(rows, ("landed",)).select(*KEY_COLUMNS, "open_time", "close", "landed.*")
+
+
+def candle_trade_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and day with candles and trades: lost minutes and disagreeing closes and volumes."""
+    return bars.agreement(_minutes(spark, tables_dir, "volume"), trade_minute_bars(spark, tables_dir))
+
+
+def kline_rollup(spark: SparkSession, tables_dir: str, target_root: str | None = None) -> DataFrame:
+    """Hourly and daily candles of every one-minute series, stored apart from the landed candles.
+
+    Days are rolled up from the stored hours, so the minutes are read once.
+    """
+    target = target_root or fresh_location(spark, "rolled-candles")
+    minutes = _minutes(spark, tables_dir, "open", "high", "low", *rollup.SUMMED).withColumn("candles", F.lit(1).cast("bigint"))
+    hours = stored_partitions(rollup.roll_up(minutes, "1h"), f"{target}/hours", list(KEY_COLUMNS))
+    days = stored_partitions(rollup.roll_up(hours, "1d"), f"{target}/days", list(KEY_COLUMNS))
+    return hours.unionByName(days)

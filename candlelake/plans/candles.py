@@ -10,11 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import MS_PER_MINUTE, following_day, iso_day, utc_date, utc_instant
-from ..functions.numeric import lenient_double, lenient_epoch_ms
+from ..functions.numeric import lenient_double, lenient_epoch_ms, nan_to_null
 from ..functions import keys
 from ..operators import cleaning, horizon_stats, labels, lake
 from ..session import ensure_checkpoint_dir
@@ -44,6 +44,27 @@ def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_candles(_typed(spark, tables_dir), _text(spark, tables_dir))
 
 
+def landed_with(spark: SparkSession, tables_dir: str, *values: str) -> DataFrame:
+    """Landed candle rows with a struct ``landed`` of further columns; NaN is null.
+
+    Candles that landed as text have only a volume.
+    """
+
+    def typed(name: str) -> Column:
+        return F.col(name).cast("bigint") if name == "trade_count" else nan_to_null(F.col(name).cast("double"))
+
+    def text(name: str) -> Column:
+        if name == "volume":
+            return nan_to_null(lenient_double(F.col(name)))
+        return F.lit(None).cast("bigint" if name == "trade_count" else "double")
+
+    def together(read) -> Column:
+        return F.struct(*(read(name).alias(name) for name in values)).alias("landed")
+
+    rows = typed_rows(_typed(spark, tables_dir), together(typed))
+    return rows.unionByName(text_rows(_text(spark, tables_dir), together(text)))
+
+
 def kline_scan(
     spark: SparkSession,
     tables_dir: str,

@@ -347,6 +347,11 @@ def top_n_turnover(spark: SparkSession, tables_dir: str, sizes: tuple[int, ...]
     return rankings.turnover(latest_rankings(spark, tables_dir), sizes)
 
 
+def top_n_index(spark: SparkSession, tables_dir: str, sizes: tuple[int, ...] = (10, 20)) -> DataFrame:
+    """What a basket of each edition's top assets, weighted by market cap, would have earned so far."""
+    return rankings.basket_index(latest_rankings(spark, tables_dir), sizes)
+
+
 @dataclass
 class RankingRun:
     rows: DataFrame

@@ -65,8 +65,8 @@ def typed_rows(df: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def text_rows(df: DataFrame) -> DataFrame:
-    """Candle rows whose values landed as text, converted leniently."""
+def text_rows(df: DataFrame, *extra: Column) -> DataFrame:
+    """Candle rows whose values landed as text, converted leniently, with ``extra`` columns."""
     millis, fractional = lenient_epoch_ms(F.col("open_time"))
     return df.select(
         F.lit(TEXT).alias("source"),
@@ -76,6 +76,7 @@ def text_rows(df: DataFrame) -> DataFrame:
         millis.alias("open_time"),
         fractional.alias("fractional"),
         nan_to_null(lenient_double(F.col("close"))).alias("close"),
+        *extra,
     )
 
 

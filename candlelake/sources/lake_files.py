@@ -93,3 +93,15 @@ def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> Da
         return spark.read.schema(schema).parquet(root)
     except AnalysisException:
         return None
+
+
+def stored_partitions(rows: DataFrame, root: str, partition_by: list[str]) -> DataFrame:
+    """Write rows under ``root``, ascending in open_time within each partition, and read the dataset back.
+
+    ``partition_by`` holds text columns and ``date``.
+    """
+    write_partitions(rows, root, partition_by, ["open_time"])
+    fields = [field for field in rows.schema if field.name not in partition_by]
+    keys = [T.StructField(name, T.DateType() if name == "date" else T.StringType()) for name in partition_by]
+    back = read_partitioned(rows.sparkSession, root, T.StructType(fields + keys))
+    return rows.limit(0) if back is None else back.select(*rows.columns)

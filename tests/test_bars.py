@@ -3,6 +3,8 @@
 import csv
 import datetime as dt
 import io
+import math
+import re
 import zipfile
 from collections import defaultdict
 
@@ -10,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from candlelake.operators import bars
+from candlelake.operators import bars, rollup
 from candlelake.plans import bars as bar_plans
 from candlelake.plans import candles, trades
 from candlelake.session import fresh_location
@@ -108,3 +110,75 @@ def test_repair_keeps_every_cleaned_candle(spark, sf001):
     assert both.where("source is null or (close is not null and (source = 'trades' or close <> repaired))").isEmpty()
     assert both.count() == clean.count()
     assert repaired.groupBy("symbol", "open_time").count().where("count > 1").isEmpty()
+
+
+VALUES = ("open", "high", "low", "volume", "quote_volume", "taker_buy_base", "trade_count")
+
+
+def kept_minutes(spark, folder):
+    """{(symbol, time): (date, close, the other landed values)} of the cleaned one-minute candles."""
+    first = {}
+    for row in pq.read_table(f"{folder}/klines.parquet").to_pylist():
+        values = {name: None if row[name] is None or math.isnan(row[name]) else row[name] for name in VALUES}
+        first.setdefault((row["symbol"], row["interval"], row["open_time"]), values)
+    for row in pq.read_table(f"{folder}/klines_text.parquet").to_pylist():
+        time, volume = (
+            float(text) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", (text or "").strip()) else None
+            for text in (row["open_time"], row["volume"])
+        )
+        first.setdefault((row["symbol"], row["interval"], time), dict.fromkeys(VALUES) | {"volume": volume})
+    clean = candles.kline_clean(spark, folder).where("interval = '1m'").collect()
+    return {(r["symbol"], r["open_time"]): (r["date"], r["close"], first[r["symbol"], "1m", r["open_time"]]) for r in clean}
+
+
+def test_rolled_candles_of_the_landed_minutes(spark, sf001):
+    periods = defaultdict(list)
+    for (symbol, time), (_, close, values) in sorted(kept_minutes(spark, sf001).items()):
+        for interval, minutes in rollup.PERIODS.items():
+            periods[symbol, interval, time - time % (minutes * 60_000)].append(values | {"close": close})
+    expected = {}
+    for key, found in periods.items():
+        some = {name: [v[name] for v in found if v[name] is not None] for name in (*VALUES, "close")}
+        picked = {"open": lambda v: v[0], "high": max, "low": min, "close": lambda v: v[-1]}
+        picked |= dict.fromkeys(VALUES[3:], sum)
+        expected[key] = [pick(some[name]) if some[name] else None for name, pick in picked.items()] + [len(found)]
+    rolled = bar_plans.kline_rollup(spark, sf001)
+    assert rolled.where("date <> date_from_unix_date(int(floor(open_time / 86400000)))").isEmpty()
+    rows = rolled.collect()
+    assert len(rows) == len(expected)
+    assert_close({(r["symbol"], r["interval"], r["open_time"]): tuple(r)[4:] for r in rows}, expected)
+
+
+def test_candles_are_checked_against_bars(spark):
+    day, schema = dt.date(1970, 1, 1), "symbol string, date date, open_time long, close double, volume double"
+    own = [(0, 2.0, 1.0), (1, 0.0, None), (2, None, 4.0), (3, 5.0, 0.0), (4, 5.0, None), (5, 5.0, 2.0)]
+    made = [(0, 3.0, 1.5), (1, 1.0, 7.0), (2, 9.0, 4.0), (6, 1.0, 1.0)]
+    frames = [spark.createDataFrame([("A", day, k * 60_000, c, v) for k, c, v in rows], schema) for rows in (own, made)]
+    assert [tuple(r) for r in bars.agreement(*frames).collect()] == [("A", day, 3, 2, 1, 2, 0.5, 5.0, 5.5)]
+    assert bars.agreement(frames[0], frames[1].limit(0)).isEmpty()
+
+
+def test_landed_candles_are_checked_against_trades(spark, sf001):
+    own = kept_minutes(spark, sf001)
+    made = {(r["symbol"], r["open_time"]): r for r in bar_plans.trade_minute_bars(spark, sf001).collect()}
+    days = defaultdict(lambda: [0, 0, 0, 0, None, 0.0, 0.0])
+    for key in own.keys() | made.keys():
+        found = days[key[0], dt.date(1970, 1, 1) + dt.timedelta(days=key[1] // 86_400_000)]
+        if key not in made:
+            found[1] += own[key][2]["volume"] != 0
+        elif key not in own:
+            found[2] += 1
+        else:
+            (_, close, values), bar = own[key], made[key]
+            found[0] += 1
+            if close is not None and bar["close"] is not None:
+                found[3] += close != bar["close"]
+                if close:
+                    found[4] = max(found[4] or 0.0, abs(bar["close"] - close) / abs(close))
+            if values["volume"] is not None:
+                found[5] += values["volume"]
+                found[6] += bar["volume"]
+    both = {(s, dt.date(1970, 1, 1) + dt.timedelta(days=t // 86_400_000)) for s, t in own}
+    both &= {(s, dt.date(1970, 1, 1) + dt.timedelta(days=t // 86_400_000)) for s, t in made}
+    result = {(r["symbol"], r["date"]): tuple(r)[2:] for r in bar_plans.candle_trade_check(spark, sf001).collect()}
+    assert_close(result, {key: days[key] for key in both})

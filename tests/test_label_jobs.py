@@ -1,14 +1,19 @@
 """Incremental label runs on a made-up lake of two days plus an empty day."""
 
 import datetime as dt
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from candlelake.plans import label_jobs, restarts
 from candlelake.session import fresh_location
+from candlelake.sources.claims import SharedClaims
 from candlelake.sources.commits import CommitLog, date_groups
 
+from .support import data_dir
 from .test_candles import GAPS, LANDED
 
 LISTING = "key string, size_bytes bigint, last_modified timestamp, etag string"
@@ -77,13 +82,46 @@ def test_concurrent_runs_write_each_day_once(spark, sf001):
     assert {r["written_by"] for r in report} <= {"a", "b"}
 
 
-def test_claims_give_each_day_one_owner():
-    claims = label_jobs.DayClaims()
-    days = [("A", "1m", dt.date(2024, 1, d)) for d in range(1, 6)]
-    first = claims.claim("a", days[:4])
-    second = claims.claim("b", days[2:])
-    assert first == set(days[:4]) and second == {days[4]}
-
+def test_claims_give_each_day_one_owner(spark):
+    root = fresh_location(spark, "claims-test")
+    days = [("A", "1m", dt.date(2024, 1, d)) for d in range(1, 7)]
+    schema = "symbol string, interval string, date date"
+    taken = []
+    for wanted in (days[:4], days[2:], days):
+        found = SharedClaims(spark, root).taken(spark.createDataFrame(wanted, schema))
+        taken.append({tuple(r) for r in found.collect()} & set(wanted))
+    assert taken == [set(), set(days[2:4]), set(days)]
+
+
+APPLICATION = """
+import sys
+from candlelake.plans import label_jobs
+from candlelake.session import build_session
+from candlelake.sources.claims import SharedClaims
+
+tables, target, claims, checkpoints = sys.argv[1:]
+spark = build_session(master="local[2]", **{"spark.ui.enabled": "false", "spark.checkpoint.dir": checkpoints,
+                                            "spark.sql.shuffle.partitions": "4"})
+inputs = label_jobs.LabelInputs.from_folder(spark, tables)
+run = label_jobs.run_label_job(spark, inputs, target, skip_existing=False, claims=SharedClaims(spark, claims))
+for row in run.manifest.where("status = 'uploaded'").collect():
+    print("built", row["symbol"], row["interval"], row["date"], row["rows"])
+"""
+
+
+def test_separate_applications_build_each_day_once(spark, tmp_path):
+    tables = data_dir("sf0.001")
+    places = [str(tmp_path / name) for name in ("labels", "claims", "checkpoints")]
+    command = [sys.executable, "-c", APPLICATION, tables, *places]
+    library = Path(__file__).parents[1]
+    runs = [subprocess.Popen(command, cwd=library, stdout=subprocess.PIPE, text=True) for _ in "ab"]
+    built = [{line for line in run.communicate(timeout=300)[0].splitlines() if line.startswith("built")} for run in runs]
+    assert [run.returncode for run in runs] == [0, 0] and not built[0] & built[1]
+    alone = label_jobs.run_label_job(
+        spark, label_jobs.LabelInputs.from_folder(spark, tables), fresh_location(spark, "alone"), skip_existing=False
+    )
+    days = alone.manifest.where("status = 'uploaded'").collect()
+    assert built[0] | built[1] == {f"built {r['symbol']} {r['interval']} {r['date']} {r['rows']}" for r in days}
 
 def label_files(spark, root):
     found = label_jobs.list_parquet_objects(spark, root).collect()

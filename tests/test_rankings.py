@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import math
 import random
 from collections import defaultdict
 from itertools import pairwise
@@ -251,3 +252,61 @@ def test_turnover_of_odd_snapshots(spark):
     frame = spark.createDataFrame(rows, "edition string, snapshot_date string, symbol string, rank long")
     found = rk.turnover(frame, (1, 3))
     assert sorted(map(tuple, found.collect())) == plain_turnover(rows, (1, 3))
+
+
+def plain_index(rows, sizes):
+    """{(edition, top_n, date): (held, growth, log_level)} of (edition, date, pos, symbol, rank, price, market_cap) rows."""
+    snapshots = defaultdict(lambda: defaultdict(dict))
+    for edition, date, pos, symbol, *quote in sorted(rows, key=lambda r: (r[4] is None, r[4] or 0, r[2])):
+        quotes = snapshots[edition][date]
+        if symbol is not None:
+            quotes.setdefault(symbol, quote)
+
+    def usable(value):
+        return value is not None and 0 < value < math.inf
+
+    out = {}
+    for edition, dates in snapshots.items():
+        for n in sizes:
+            level, before = 0.0, {}
+            for date in sorted(dates):
+                now = dates[date]
+                held = [
+                    (cap, now[s][1] / price)
+                    for s, (rank, price, cap) in before.items()
+                    if rank is not None and rank <= n and usable(price) and usable(cap) and s in now and usable(now[s][1])
+                ]
+                growth = sum(c * g for c, g in held) / sum(c for c, _ in held) if held else None
+                level += math.log(growth) if held else 0
+                out[edition, n, date] = (len(held), growth, level)
+                before = now
+    return out
+
+
+def assert_index(found, expected):
+    result = {tuple(r)[:3]: tuple(r)[3:] for r in found.collect()}
+    assert set(result) == set(expected)
+    for key, (held, growth, level) in expected.items():
+        assert result[key][0] == held and result[key][2] == pytest.approx(level, abs=1e-9)
+        assert result[key][1] == (None if growth is None else pytest.approx(growth, rel=1e-9))
+
+
+QUOTES = ("edition", "snapshot_date", "pos", "symbol", "rank", "price", "market_cap")
+
+
+def test_index_of_the_fetched_rankings(spark, sf001):
+    latest = [tuple(r) for r in rankings.latest_rankings(spark, sf001).select(*QUOTES).collect()]
+    assert_index(rankings.top_n_index(spark, sf001), plain_index(latest, (10, 20)))
+
+
+def test_index_of_odd_snapshots(spark):
+    draw = random.Random(4)
+    prices = [1.0, 2.5, 4.0, 0.0, -1.0, None, math.inf, math.nan]
+    rows = [
+        (draw.choice("ab"), f"2024010{draw.randint(1, 6)}", k, draw.choice(["X", "x", "Y", "Z", None]),
+         draw.choice([1, 2, 2, 3, None]), draw.choice(prices), draw.choice(prices))
+        for k in range(90)
+    ]
+    rows.append(("a", "20240109", 0, None, None, None, None))
+    schema = "edition string, snapshot_date string, pos int, symbol string, rank long, price double, market_cap double"
+    assert_index(rk.basket_index(spark.createDataFrame(rows, schema), (1, 3)), plain_index(rows, (1, 3)))
