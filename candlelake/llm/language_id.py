@@ -13,7 +13,6 @@ each: at most ``SAMPLE_PER_LANGUAGE`` rows, and fewer where many languages share
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,12 +31,11 @@ UNKNOWN = "und"
 # hundred sample texts reach.
 REJECTION_FACTOR = 0.5
 _ROUNDS = 10
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_counts(text: str | None) -> np.ndarray | None:
     """Hashed gram counts of a text; ``None`` when it has no letter."""
-    if not text or not _LETTER.search(text):
+    if not text or not any(map(str.isalpha, text)):
         return None
     codes = np.frombuffer((" " + text.lower() + " ").encode("utf-16-le"), np.uint16).astype(np.uint32)
     # Digits, punctuation and white space below the letters all count as a gap.

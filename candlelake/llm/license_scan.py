@@ -285,15 +285,25 @@ def scan(docs: DataFrame) -> DataFrame:
         .alias("hits"),
     )
 
-    def suppressed(hit):
-        def outranks(other):
-            longer = other["end"] - other["start"] > hit["end"] - hit["start"]
-            contains = (other["start"] <= hit["start"]) & (other["end"] >= hit["end"])
-            return contains & (longer | (other["priority"] < hit["priority"]))
+    # Sorted like this, a detection lies within a longer or an equal one of higher
+    # priority exactly if an earlier one ends no sooner.
+    ordered = F.sort_array(
+        F.transform(
+            "hits", lambda h: F.struct(h["start"], (-h["end"]).alias("back"), h["priority"], h["label"], h["confidence"])
+        )
+    )
+    nothing = F.struct(
+        F.lit(-1).alias("end"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("confidence")
+    )
 
-        return F.exists("hits", outranks)
+    def keep(so_far, hit):
+        kept = F.struct(
+            (-hit["back"]).alias("end"),
+            F.array_union(so_far["labels"], F.array(hit["label"])).alias("labels"),
+            F.greatest(so_far["confidence"], hit["confidence"]).alias("confidence"),
+        )
+        return F.when(-hit["back"] > so_far["end"], kept).otherwise(so_far)
 
-    kept = F.filter("hits", lambda hit: ~suppressed(hit))
     labels = F.create_map(*[F.lit(x) for pair in BASE_PHRASES.items() for x in pair])
     rows = rows.select(
         "doc_id",
@@ -302,12 +312,11 @@ def scan(docs: DataFrame) -> DataFrame:
         "phrases",
         "gaps",
         F.array_distinct(F.transform("phrases", lambda phrase: labels[phrase])).alias("base_labels"),
-        kept.alias("kept"),
+        F.aggregate(ordered, nothing, keep).alias("kept"),
     )
     last_gap, last_phrase = F.element_at("gaps", -1), F.try_element_at("phrases", F.lit(-1))
     last_word = F.col("n_words") - (_spaces(last_gap) - 1) - (_spaces(last_phrase) + 1)
-    every = F.array_union("base_labels", F.transform("kept", lambda hit: hit["label"]))
-    surest = F.array_max(F.transform("kept", lambda hit: hit["confidence"]))
+    every = F.array_union("base_labels", "kept.labels")
     return rows.select(
         "doc_id",
         "n_words",
@@ -316,7 +325,7 @@ def scan(docs: DataFrame) -> DataFrame:
         F.when(F.col("n_base") > 0, last_word).cast("long").alias("last_word"),
         F.array_join(F.array_sort("base_labels"), ",").alias("base_labels"),
         F.array_join(F.array_sort(every), ",").alias("labels"),
-        F.greatest(F.coalesce(surest, F.lit(0.0)), F.when(F.col("n_base") > 0, BASE_CONFIDENCE).otherwise(0.0))
+        F.greatest("kept.confidence", F.when(F.col("n_base") > 0, BASE_CONFIDENCE).otherwise(0.0))
         .cast("double")
         .alias("score"),
     )

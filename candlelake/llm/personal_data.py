@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .spans import match_spans
+from .spans import computed_once, in_blocks, match_spans
 from .text import documents_of, prepare
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -156,15 +156,16 @@ def find(docs: DataFrame) -> DataFrame:
     extra = discover(found, docs).groupBy("key").agg(
         F.collect_list(F.struct("start", number.alias("kind"), "end")).alias("extra")
     )
+
+    def count(number: int) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == number)).cast("long")
+
     names = F.array(*[F.lit(kind) for kind in KINDS], *[F.lit(f"{kind}_cued") for kind in KINDS])
     plain = F.transform("spans", lambda s: F.struct(s["start"], s["kind"], s["end"]))
     every = F.array_sort(F.concat(plain, F.coalesce("extra", F.array().cast("array<struct<start:int,kind:int,end:int>>"))))
     return found.join(extra, "key", "left").select(
         "doc_id",
-        *[
-            F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-            for k, kind in enumerate(KINDS)
-        ],
+        *[count(number).alias(f"n_{kind}") for number, kind in enumerate(KINDS)],
         F.sha2(_written(F.col("spans"), names), 256).alias("base_sha256"),
         _written(every, names).alias("spans"),
     )
@@ -180,22 +181,51 @@ def mask(docs: DataFrame) -> DataFrame:
     extra = extra.groupBy("key").agg(F.collect_list(F.struct("start", "kind", "end")).alias("extra")).checkpoint()
     if extra.count() <= BROADCAST_ROWS:
         extra = F.broadcast(extra)
-    extra = extra.select(F.col("key").alias("_key"), F.col("extra").alias("_extra"))
+    # The row travels as one column, so that its names cannot clash with those used here.
+    text = F.col("text").cast("string")
+    key = _key(F.col("doc_id").cast("long"), F.coalesce(text, F.lit("")))
+    rows = docs.select(F.struct("*").alias("row"), text.alias("text"), key.alias("key"))
     plain = F.transform(base_spans(F.col("text")), lambda s: F.struct(s["start"], s["kind"], s["end"]))
-    spans = F.array_sort(F.concat(plain, F.coalesce("_extra", F.array().cast("array<struct<start:int,kind:int,end:int>>"))))
+    found = F.array_sort(F.concat(plain, F.coalesce("extra", F.array().cast("array<struct<start:int,kind:int,end:int>>"))))
+    rows = rows.join(extra, "key", "left").withColumn("found", found)
+    masked = F.when(F.size("found") > 0, _masked(F.col("text"), F.col("found"))).otherwise(F.col("text"))
+    return rows.select(*[(masked if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns])
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with the kind of each span in its place; of overlapping spans the first counts.
+
+    Spans are taken in blocks, each with its own stretch of the text, so that neither
+    the text nor what is written of it is gone through again for every span.
+    """
     names = F.array(*[F.lit(f"[{kind}]") for kind in KINDS])
-    empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
-    def replace(so_far: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), so_far["at"] + 1, span["start"] - so_far["at"])
-        ended = F.struct(span["end"].alias("at"), F.concat(so_far["text"], before, names[span["kind"]]).alias("text"))
-        overlapping = F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), so_far["text"].alias("text"))
-        return F.when(span["start"] >= so_far["at"], ended).otherwise(overlapping)
+    def mask_block(so_far: Column, block: Column) -> Column:
+        begin = so_far["last"]["at"]
+        end = F.greatest(begin, F.array_max(F.transform(block, lambda span: span["end"])))
+
+        def written(stretch: Column) -> Column:
+            def replace(done: Column, span: Column) -> Column:
+                before = F.substring(stretch, done["at"] - begin + 1, span["start"] - done["at"])
+                ended = F.struct(span["end"].alias("at"), F.concat(done["text"], before, names[span["kind"]]).alias("text"))
+                overlapping = F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["text"].alias("text"))
+                return F.when(span["start"] >= done["at"], ended).otherwise(overlapping)
+
+            return F.aggregate(block, F.struct(begin.alias("at"), F.lit("").alias("text")), replace)
+
+        return F.struct(
+            computed_once(F.substring(text, begin + 1, end - begin), written).alias("last"),
+            F.concat(so_far["parts"], F.array(so_far["last"]["text"])).alias("parts"),
+        )
 
     rest = F.lit(2**31 - 1)
-    masked = F.aggregate(
-        "_spans", empty, replace, lambda end: F.concat(end["text"], F.substring(F.col("text"), end["at"] + 1, rest))
+    nothing = F.struct(start.alias("last"), F.array().cast("array<string>").alias("parts"))
+    return F.aggregate(
+        in_blocks(spans),
+        nothing,
+        mask_block,
+        lambda done: F.concat(
+            F.array_join(done["parts"], ""), done["last"]["text"], F.substring(text, done["last"]["at"] + 1, rest)
+        ),
     )
-    key = _key(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
-    joined = docs.withColumn("_key", key).join(extra, "_key", "left").withColumn("_spans", spans)
-    return joined.withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(F.col("text"))).select(*docs.columns)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,end:int,value:string,before:string>"
 BEFORE = 40
+# Matches are gathered in blocks of this size: appending to an array copies it.
+BLOCK = 128
 
 
 def match_spans(text: Column, pattern: Column | str) -> Column:
@@ -39,11 +43,33 @@ def match_spans(text: Column, pattern: Column | str) -> Column:
             )
         )
 
+    def add_block(so_far: Column, block: Column) -> Column:
+        last_block = so_far["last"]
+        start = F.struct(last_block["at"].alias("at"), last_block["tail"].alias("tail"), none.alias("found"))
+        return F.struct(
+            F.aggregate(block, start, add).alias("last"),
+            F.concat(so_far["blocks"], F.array(last_block["found"])).alias("blocks"),
+        )
+
+    def gathered(pairs: Column) -> Column:
+        nothing = F.struct(empty.alias("last"), F.array().cast(f"array<array<{SPAN}>>").alias("blocks"))
+        return F.aggregate(
+            in_blocks(pairs), nothing, add_block, lambda total: F.flatten(F.concat(total["blocks"], F.array(total["last"]["found"])))
+        )
+
     def located(values: Column) -> Column:
         pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
-        return F.when(F.size(values) == 0, none).otherwise(
-            F.aggregate(pairs, empty, add, lambda total: total["found"])
-        )
+        return F.when(F.size(values) == 0, none).otherwise(computed_once(pairs, gathered))
+
+    return computed_once(F.regexp_extract_all(text, pattern, F.lit(0)), located)
+
+
+def in_blocks(values: Column) -> Column:
+    """An array cut into arrays of up to ``BLOCK`` elements."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(BLOCK))
+    return F.transform(starts, lambda start: F.slice(values, start, BLOCK))
+
 
-    # The one-element array gives the matches a name, so that they are searched once.
-    return F.get(F.transform(F.array(F.regexp_extract_all(text, pattern, F.lit(0))), located), 0)
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, as the only element of an array."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -128,4 +128,4 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     keys = rejected.select(F.col("doc_id").alias("rejected_key")).distinct().checkpoint()
     if keys.count() <= BROADCAST_KEYS:
         keys = F.broadcast(keys)
-    return docs.join(keys, row_key() == F.col("rejected_key"), "left_anti")
+    return docs.join(keys, row_key() == keys["rejected_key"], "left_anti")

@@ -1,6 +1,8 @@
 import pytest
 
 from candlelake.llm import license_scan, personal_data, quality_rules, secret_scan
+from candlelake.llm.language_id import gram_counts
+from candlelake.llm.text import row_key, without
 
 from . import plain
 
@@ -41,6 +43,8 @@ def test_personal_data_equals_plain_matching(docs, texts):
     for k, text in enumerate(texts):
         want = plain.personal_spans(text)
         assert found[k].base_sha256 == plain.digest(want, personal_data.KINDS), text
+        kinds = [span[1] for span in want]
+        assert [found[k][f"n_{kind}"] for kind in personal_data.KINDS] == [kinds.count(number) for number in range(4)]
 
 
 def test_reliable_cues_discover_identifiers_without_a_known_form(spark):
@@ -145,3 +149,30 @@ def test_learned_cutoffs_reject_junk_and_respect_the_limit(spark):
 def test_exact_bound(rejected, holds):
     # 1 percent of 1,300: the probability of 4 or fewer is 0.37 percent, of 5 or fewer 1.07 percent.
     assert quality_rules.bound_holds(rejected, 1300, 0.01, 0.01) == holds
+
+
+def test_texts_with_very_many_matches(spark):
+    # Invented addresses and notices, 20,000 and 2,000 in one text.
+    words = [f"mail user{k}@example.org é now" for k in range(20_000)]
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    assert personal_data.find(docs).first()["n_email"] == 20_000
+    assert personal_data.mask(docs).first()["text"] == " ".join(["mail [email] é now"] * 20_000)
+    notices = " ".join(f"part {k} is under the MIT license" for k in range(2_000))
+    found = license_scan.scan(spark.createDataFrame([(1, notices)], "doc_id long, text string")).first()
+    assert found["n_base"] == 2_000 and found["labels"] == "mit"
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["row", "key", "found", "extra", "_key", "rejected_key", "a.b"]
+    schema = ", ".join(["doc_id long", "text string", *(f"`{name}` string" for name in names)])
+    docs = spark.createDataFrame([(1, "to a@b.org now", *names), (2, None, *names)], schema)
+    masked = personal_data.mask(docs)
+    assert masked.columns == docs.columns
+    assert {tuple(r) for r in masked.collect()} == {(1, "to [email] now", *names), (2, None, *names)}
+    rejected = docs.where("doc_id = 1").select(row_key().alias("doc_id"))
+    assert [r["doc_id"] for r in without(docs, rejected).collect()] == [2]
+
+
+@pytest.mark.parametrize("text, has_letter", [("½ ² ① Ⅷ 12 _", False), ("12 é", True), ("漢", True), ("", False), (None, False)])
+def test_signs_for_numbers_are_no_letters(text, has_letter):
+    assert (gram_counts(text) is not None) == has_letter
