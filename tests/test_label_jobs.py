@@ -191,3 +191,19 @@ def test_one_series_leaves_the_others_alone(spark, sf001):
     assert all(r["key"].startswith("targets/other_returns/symbol=QZXUSDT/interval=1m/date=") for r in fresh)
     with pytest.raises(LookupError):
         label_jobs.label_series_job(spark, sf001, symbol="qzxusdt")
+
+
+def test_wide_labels_of_more_candles_take_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(label_jobs, "WIDE_ROWS_PER_TASK", 100, raising=False)
+    minutes = spark.range(2000).select(
+        F.lit("AAA").alias("symbol"),
+        F.lit("1m").alias("interval"),
+        F.date_add(F.lit("2024-01-01").cast("date"), F.floor(F.col("id") / 20).cast("int")).alias("date"),
+        (F.lit(1704067200000) + F.floor(F.col("id") / 20) * 86_400_000 + F.col("id") % 20 * 60_000).alias("open_time"),
+        (F.col("id") + 1.0).alias("close"),
+    )
+    minutes.write.parquet(f"{tmp_path}/klines.parquet")
+    minutes.limit(0).write.parquet(f"{tmp_path}/klines_text.parquet")
+    wide = label_jobs.finalize_labels(spark, str(tmp_path))
+    assert wide.count() == 2000
+    assert wide.rdd.getNumPartitions() == 21
