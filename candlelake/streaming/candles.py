@@ -20,6 +20,8 @@ from .files import BatchFolders, run_until_caught_up, stream_files, stream_table
 
 DAY = list(KEY_COLUMNS)
 KEY = [*DAY, "open_time"]
+# Series-days whose labels one task computes and sorts for writing.
+DAYS_PER_TASK = 100
 
 CLEAN_SCHEMA = T.StructType(
     [
@@ -192,11 +194,21 @@ class LabelStream:
         self.pending = BatchFolders(f"{root}/pending", PENDING_SCHEMA)
 
     def _emit(self, spark: SparkSession, ready: DataFrame, batch_id: int) -> None:
+        """Write the labels of the ``ready`` candles.
+
+        Candles are chosen and days are brought together by date before the returns
+        are computed, because a candle's labels take many times its own space.
+        """
         wanted = ready.select(*DAY).distinct()
         around = wanted.unionByName(wanted.select("symbol", "interval", F.date_add("date", 1).alias("date")))
         clean = self.store.rows_of(spark, around).drop("batch_id")
-        rows = labels.forward_returns(clean, self.horizon, only_days=wanted)
-        self.out.write(rows.join(ready.select(*KEY), KEY, "left_semi"), batch_id)
+        marked = clean.join(ready.select(*KEY).distinct().withColumn("ready", F.lit(True)), KEY, "left")
+        buckets = labels.day_buckets(marked, self.horizon, ("ready",)).withColumn(
+            "rows", F.filter("rows", lambda row: row["ready"])
+        )
+        tasks = 1 + wanted.count() // DAYS_PER_TASK
+        by_date = buckets.where(F.size("rows") > 0).repartitionByRange(tasks, "date", "symbol", "interval")
+        self.out.write(labels.returns_in_buckets(by_date, self.horizon), batch_id, gathered=True)
 
     def _last_pending(self, spark: SparkSession, before: int) -> DataFrame:
         earlier = self.pending.read(spark, before=before)

@@ -72,9 +72,10 @@ class BatchFolders:
         self.schema = schema
         self.partition_by = partition_by
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int, gathered: bool = False) -> None:
+        """Replace batch ``batch_id`` by ``df``; ``gathered`` rows already lie together by partition."""
         out = df.select(*[f.name for f in self.schema.fields])
-        if self.partition_by:
+        if self.partition_by and not gathered:
             out = out.hint("rebalance", *self.partition_by)
         writer = out.write.mode("overwrite").option("compression", "zstd")
         if self.partition_by:

@@ -10,6 +10,7 @@ from candlelake.streaming import candles as candle_streams
 from candlelake.streaming.files import run_until_caught_up, stream_files
 
 from .support import data_dir
+from .test_candles import GAPS, typed
 
 
 def land_days(src, folder, days):
@@ -79,3 +80,21 @@ def test_replayed_batch_replaces_its_own_output(spark, sf001):
     sink.write(rows, 0)
     sink.write(rows, 0)
     assert sink.read(spark).count() == 1
+
+
+def test_streamed_labels_are_neither_joined_nor_moved(spark, monkeypatch):
+    written, write = [], candle_streams.BatchFolders.write
+
+    def watched(sink, rows, *place, **options):
+        if sink.root.endswith("/labels"):
+            written.append((rows._jdf.queryExecution().executedPlan().toString(), options))
+        write(sink, rows, *place, **options)
+
+    monkeypatch.setattr(candle_streams.BatchFolders, "write", watched)
+    job = candle_streams.LabelStream(fresh_location(spark, "stream-test"))
+    job.add(typed(spark, GAPS), 0)
+    job.finish(spark)
+    assert _same(job.out.read(spark).drop("batch_id"), labels.forward_returns(cleaning.clean_candles(typed(spark, GAPS))))
+    for plan, options in written:
+        after_returns = plan.split("Generate explode(rows")[0]
+        assert "Join" not in after_returns and "Exchange" not in after_returns and options == {"gathered": True}
