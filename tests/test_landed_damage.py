@@ -2,9 +2,11 @@ import io
 import os
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from candlelake.operators import trades
+from candlelake.sources import archives
 from candlelake.sources.archives import unpack_archives
 from candlelake.streaming import candles
 
@@ -54,3 +56,18 @@ def test_streams_read_a_table_stored_as_a_folder(spark, sf001, tmp_path):
         table.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
     streamed = candles.kline_stream_quality(spark, str(tmp_path))
     assert streamed.count() == candles.kline_stream_quality(spark, sf001).count() > 0
+
+
+def test_a_worker_receives_few_archives_at_a_time(spark, monkeypatch):
+    def sizes(verify_first):
+        def measure(batches):
+            for batch in batches:
+                row = {name: [None] for name in archives._ARROW_SCHEMA.names} | {"line_no": [batch.nbytes]}
+                yield pa.RecordBatch.from_pydict(row, schema=archives._ARROW_SCHEMA)
+
+        return measure
+
+    monkeypatch.setattr(archives, "_unpacker", sizes)
+    landed = spark.range(30).selectExpr("'same' path", "'AAA' symbol", "'2024-01-01' day", "repeat('x', 1000000)::binary content")
+    found = [row["line_no"] for row in archives.unpack_archives(landed).collect()]
+    assert sum(found) >= 30_000_000 and max(found) < 8_000_000
