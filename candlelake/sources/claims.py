@@ -5,17 +5,21 @@ A number is taken by renaming a small file to it, which fails if the file is the
 no two runs share one.  A day belongs to the run with the lowest number that wants it.
 The lists are compared in Spark and never pass through the driver.
 
-HDFS renames in one step.  A local disk checks first and renames then, so runs that
-come within a few microseconds of each other could both succeed there.
+HDFS renames in one step.  A local disk checks first and renames then, so runs of one
+application take turns; runs of separate applications that come within a few microseconds
+of each other could both succeed there.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+_TURN = threading.Lock()
+
 
 class SharedClaims:
     """Claims of the runs that are given the same ``root``, a folder of its own in shared storage.
@@ -50,7 +54,8 @@ class SharedClaims:
         while True:
             number = f"{self.root}/number-{len(earlier)}"
             try:
-                folder.rename(note, files.Path(number), never_replace)
+                with _TURN:
+                    folder.rename(note, files.Path(number), never_replace)
                 return earlier
             except Py4JJavaError as error:
                 if not error.java_exception.getClass().getName().endswith("FileAlreadyExistsException"):
