@@ -6,6 +6,8 @@ import pyarrow as pa
 import pytest
 
 from candlelake.operators import trades
+from candlelake.plans.trades import written_days
+from candlelake.session import fresh_location
 from candlelake.sources import archives
 from candlelake.sources.archives import unpack_archives
 from candlelake.streaming import candles
@@ -71,3 +73,22 @@ def test_a_worker_receives_few_archives_at_a_time(spark, monkeypatch):
     landed = spark.range(30).selectExpr("'same' path", "'AAA' symbol", "'2024-01-01' day", "repeat('x', 1000000)::binary content")
     found = [row["line_no"] for row in archives.unpack_archives(landed).collect()]
     assert sum(found) >= 30_000_000 and max(found) < 8_000_000
+
+
+def test_a_worker_hands_on_few_lines_at_a_time():
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as out:
+        out.writestr("X-aggTrades-2024-01-01.csv", "1,2,3,4,5,6,True,True\n" * 100_000)
+    landed = {"path": ["a"], "symbol": ["X"], "day": ["2024-01-01"], "content": [buffer.getvalue()]}
+    handed_on = list(archives._unpacker(False)(iter([pa.RecordBatch.from_pydict(landed)])))
+    assert sum(batch.num_rows for batch in handed_on) == 100_001
+    assert max(batch.num_rows for batch in handed_on) <= 10_000
+
+
+def test_looking_at_a_new_target_starts_no_python_workers(spark, capsys):
+    days = written_days(spark, fresh_location(spark, "never-written"))
+    assert days.schema.names == ["symbol", "day_text"] and days.isEmpty()
+    days.explain()
+    plan = capsys.readouterr().out
+    # A table made from a Python list is read back by Python workers, as a scan of an RDD.
+    assert "Physical Plan" in plan and "ExistingRDD" not in plan
